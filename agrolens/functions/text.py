@@ -173,8 +173,8 @@ def encode_flag(c) -> Column:
 def parse_date(c) -> Column:
     """A real calendar date written YYYY-MM-DD or DD/MM/YYYY; anything else is NULL."""
     t = strip_ws(c)
-    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-    br = F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, F.lit("dd/MM/yyyy")))
+    iso = F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    br = F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "dd/MM/yyyy"))
     return F.coalesce(iso, br)
 
 
