@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens.functions.text import NUMBER_PATTERN, region_from_uf, strip_ws, to_number
-from agrolens.operators.quality import count_rules, multiplicity_histogram, profile_columns
+from agrolens.operators.quality import count_rules, multiplicity_histogram, null_profile, profile_columns
 from agrolens.operators.ranking import top_k
 from agrolens.operators.stats import approx_quantiles, describe_long
 from agrolens.session import work_path
@@ -332,3 +332,11 @@ def production_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when((prev_year == F.col("ano") - 1) & (prev != 0), F.lit(100.0) * (F.col("producao_t") - prev) / prev)
         .alias("variacao_pct"),
     )
+
+
+def crop_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing count and percent per column of the curated 2019-2024 crop table."""
+    c = curated_crops(spark, source_dir)
+    prof = null_profile(c, extra={"__n": lambda col: F.count(F.lit(1))})
+    return prof.select("coluna", "nulos",
+                       F.when(F.col("__n") > 0, F.lit(100.0) * F.col("nulos") / F.col("__n")).alias("pct_nulos"))

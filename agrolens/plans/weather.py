@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.text import SCOPE_UFS, encode_flag, parse_date, strip_ws
 from agrolens.operators.geo import has_area, idw, point_in_polygon
-from agrolens.operators.quality import multiplicity_histogram, profile_columns
+from agrolens.operators.quality import multiplicity_histogram, profile_columns, value_counts
 from agrolens.operators.ranking import top_k
 from agrolens.operators.stats import approx_quantiles
 from agrolens.session import work_path
@@ -382,3 +382,11 @@ def idw_climate_estimate(spark: SparkSession, source_dir: str, k: int = 5, power
     stations = station_year_values(spark, source_dir)
     targets = read_table(spark, source_dir, "municipal_centroids").select("codigo_ibge", "latitude", "longitude")
     return idw(targets, stations, ["ano", "variavel"], k=k, power=power, radius_km=radius_km)
+
+
+CATEGORY_COLUMNS = ["classe_chuva", "classe_vento", "status_dados", *FLAG_COLUMNS]
+
+
+def daily_flag_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of each value of the daily flag and class columns (NULL counted as its own value)."""
+    return value_counts(daily(spark, source_dir), CATEGORY_COLUMNS)
