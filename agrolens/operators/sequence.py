@@ -25,11 +25,14 @@ def fill_forward(df: DataFrame, by: Sequence[str], order: str, value: str, out:
     staged = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_size)))
     in_bucket = Window.partitionBy(*by, bucket).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    staged = staged.withColumn(local, F.last(value, ignorenulls=True).over(in_bucket))
-    # Last value seen by the end of each bucket; the aggregate reuses the
-    # window's partitioning on (by, bucket), so it adds no shuffle.
-    summary = staged.groupBy(*by, bucket).agg(F.max_by(local, F.col(order)).alias("__ff_last"))
+    filled = staged.withColumn(local, F.last(value, ignorenulls=True).over(in_bucket))
+    # Per bucket: the last non-null value in it (NULL when none).  Both inputs
+    # are partial aggregations, so this summary costs a scan, not a second window.
+    buckets = staged.select(*by, bucket).distinct()
+    lasts = staged.where(F.col(value).isNotNull()).groupBy(*by, bucket) \
+        .agg(F.max_by(value, F.col(order)).alias("__ff_last"))
+    summary = buckets.join(lasts, [*by, bucket], "left")
     earlier = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*by, bucket, F.last("__ff_last", ignorenulls=True).over(earlier).alias(carry))
-    joined = staged.join(summary, on=[*by, bucket], how="left")
+    joined = filled.join(summary, on=[*by, bucket], how="left")
     return joined.withColumn(out, F.coalesce(F.col(local), F.col(carry))).drop(bucket, local, carry)

@@ -53,12 +53,15 @@ def curate_crop_lines(lines: DataFrame, first_year: int = CURATED_YEARS[0],
                       last_year: int = CURATED_YEARS[1]) -> DataFrame:
     """Block-report lines -> curated crop rows for the inclusive year range."""
     parsed = parse_block_report(lines, years=range(first_year, last_year + 1))
-    value = to_number(F.col("valor_texto"))
-    position = F.struct("arquivo", "linha")
-    aggs = [F.min_by(F.struct("municipio", "uf"), position).alias("nome")]
+    staged = parsed.select("codigo_ibge", "ano", "cultura", "variavel",
+                           F.struct("municipio", "uf").alias("__nome"),
+                           F.struct("arquivo", "linha").alias("__pos"),
+                           to_number(F.col("valor_texto")).alias("__v"))
+    value, position = F.col("__v"), F.col("__pos")
+    aggs = [F.min_by("__nome", position).alias("nome")]
     for name in VARIABLE_NAMES:
         aggs.append(F.min_by(value, F.when((F.col("variavel") == name) & value.isNotNull(), position)).alias(name))
-    cells = parsed.groupBy("codigo_ibge", "ano", "cultura").agg(*aggs)
+    cells = staged.groupBy("codigo_ibge", "ano", "cultura").agg(*aggs)
     any_value = None
     for name in VARIABLE_NAMES:
         cond = F.col(name).isNotNull()

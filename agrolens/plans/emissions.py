@@ -87,12 +87,15 @@ def is_soy() -> Column:
     return F.coalesce(strip_ws(F.col("produto_ou_sistema")) == SOY, F.lit(False))
 
 
+def year_cells(years) -> Column:
+    """Array of struct(ano, cell) over the year columns, one element per year."""
+    return F.array(*[F.struct(F.lit(y).alias("ano"), F.col(year_col(y)).alias("__cell")) for y in years])
+
+
 def to_long(df: DataFrame, keys: list[str], years) -> DataFrame:
     """Year columns -> rows (ano, valor); missing cells are kept as NULL values."""
-    cols = [year_col(y) for y in years]
-    long = df.select(*keys, *cols).unpivot(keys, cols, "__ano", "__cell")
-    return long.select(*keys, F.substring("__ano", 5, 4).cast("int").alias("ano"),
-                       cell_value(F.col("__cell")).alias("valor"))
+    long = df.select(*keys, F.inline(year_cells(years)))
+    return long.select(*keys, "ano", cell_value(F.col("__cell")).alias("valor"))
 
 
 def soy_ar6_slice(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,10 +116,8 @@ def emission_long_form(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row x 55 years, with the numeric value and whether the cell held the marker."""
     e = emissions(spark, source_dir)
     keys = ["arquivo", "setor_de_emissao", "produto_ou_sistema", "recorte", "bioma", "gas", "municipio", "estado"]
-    cols = [year_col(y) for y in ALL_YEARS]
-    long = e.select(*keys, *cols).unpivot(keys, cols, "__ano", "__cell")
-    return long.select(*keys, F.substring("__ano", 5, 4).cast("int").alias("ano"),
-                       cell_value(F.col("__cell")).alias("valor"),
+    long = e.select(*keys, F.inline(year_cells(ALL_YEARS)))
+    return long.select(*keys, "ano", cell_value(F.col("__cell")).alias("valor"),
                        is_marker(F.col("__cell")).alias("nao_captado"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.text import SCOPE_UFS
 from agrolens.session import work_path
-from agrolens.sources.hourly import MEMBER, diagnostics, header_columns, member_headers, member_info, readings
+from agrolens.sources.hourly import MEMBER, diagnostics, header_columns, member_info, readings
 from agrolens.sources.sinks import write_layer
 from agrolens.sources.tables import read_table
 
@@ -145,7 +145,7 @@ def hourly_readings_parse(spark: SparkSession, source_dir: str, ufs=SCOPE_UFS) -
 
 def hourly_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members whose header differs from the most common one: count, missing and extra names."""
-    heads = member_headers(read_table(spark, source_dir, LINES)).where(F.col("cabecalho").isNotNull()) \
+    heads = member_info(read_table(spark, source_dir, LINES)).where(F.col("cabecalho").isNotNull()) \
         .select(*MEMBER, header_columns(F.col("cabecalho")).alias("cols"))
     common = heads.groupBy("cols").count().orderBy(F.col("count").desc(), F.col("cols").asc()).limit(1) \
         .select(F.col("cols").alias("esperado"))

@@ -35,39 +35,31 @@ def header_columns(texto: Column) -> Column:
     return F.transform(F.split(body, ";", -1), lambda c: strip_ws(c))
 
 
-def member_headers(lines: DataFrame) -> DataFrame:
-    """Per member present in the line table: header line number and text (NULL when none)."""
-    head = lines.where(F.col("linha") <= HEADER_WINDOW)
-    hdr_line = F.when(is_header(F.col("texto")), F.col("linha"))
-    return head.groupBy(*MEMBER).agg(
-        F.min(hdr_line).cast("int").alias("linha_cabecalho"),
-        F.min_by(F.col("texto"), hdr_line).alias("cabecalho"),
-    )
-
-
-def member_metadata(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Preamble key-value map per member with a header; keys slugified, later keys win."""
-    head = lines.where(F.col("linha") <= HEADER_WINDOW).join(headers.where(F.col("linha_cabecalho").isNotNull()),
-                                                             MEMBER)
-    pre = head.where((F.col("linha") < F.col("linha_cabecalho")) & F.col("texto").contains(";"))
-    kv = pre.select(*MEMBER, "linha",
-                    slugify(F.substring_index(F.col("texto"), ";", 1)).alias("k"),
-                    strip_ws(F.expr("substr(texto, instr(texto, ';') + 1)")).alias("v"))
-    last = kv.groupBy(*MEMBER, "k").agg(F.max_by("v", "linha").alias("v"))
-    return last.groupBy(*MEMBER).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("metadados"))
-
-
 def member_info(lines: DataFrame) -> DataFrame:
-    """One row per member: header line, columns, 1-based rain column (0 when none) and metadata map."""
-    headers = member_headers(lines)
-    meta = member_metadata(lines, headers)
-    info = headers.join(meta, MEMBER, "left")
+    """One row per member: header line and text, columns, 1-based rain column (0 when none), metadata map.
+
+    A member's first 20 lines are gathered into one small array (at most 20
+    entries, so the group is bounded), and header, columns and metadata are
+    computed from it with higher-order functions in a single aggregation.
+    """
+    head = lines.where(F.col("linha") <= HEADER_WINDOW)
+    g = head.groupBy(*MEMBER).agg(F.array_sort(F.collect_list(F.struct("linha", "texto"))).alias("__head"))
+    first_header = F.try_element_at(F.filter("__head", lambda x: is_header(x["texto"])), F.lit(1))
+    g = g.select(*MEMBER, "__head", first_header["linha"].cast("int").alias("linha_cabecalho"),
+                 first_header["texto"].alias("cabecalho"))
+    preamble = F.filter("__head", lambda x: (x["linha"] < F.col("linha_cabecalho")) & x["texto"].contains(";"))
+    pairs = F.transform(preamble, lambda x: F.struct(
+        slugify(F.substring_index(x["texto"], ";", 1)).alias("k"),
+        strip_ws(F.substr(x["texto"], F.instr(x["texto"], ";") + 1)).alias("v")))
     empty = F.create_map().cast("map<string,string>")
+    # Later lines win: drop an earlier entry of the same key before adding the new one.
+    meta = F.aggregate(pairs, empty, lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, v: k != e["k"]),
+                                                                 F.create_map(e["k"], e["v"])))
     cols = header_columns(F.col("cabecalho"))
     rain_idx = F.array_position(F.transform(cols, lambda c: slugify(c).contains(RAIN_KEY)), True)
-    return info.select(
-        *MEMBER, "linha_cabecalho",
-        F.coalesce(F.col("metadados"), empty).alias("metadados"),
+    return g.select(
+        *MEMBER, "linha_cabecalho", "cabecalho",
+        meta.alias("metadados"),
         F.when(F.col("cabecalho").isNotNull(), cols).alias("colunas"),
         F.coalesce(rain_idx, F.lit(0)).cast("int").alias("coluna_chuva"),
     )
