@@ -451,10 +451,12 @@ def emission_intensity(spark: SparkSession, source_dir: str, band: float = 0.05)
     out = j.join(F.broadcast(med), how="left", on=F.lit(True))
     near = F.abs(F.col("intensidade_t_t") - F.col("mediana")) <= F.lit(band) * F.abs(F.col("mediana"))
     out = out.withColumn("perto_do_fator", F.when(F.col("intensidade_t_t").isNotNull(), near))
-    w = Window.partitionBy()
-    pct = F.lit(100.0) * F.count_if(F.col("perto_do_fator")).over(w) / F.count("intensidade_t_t").over(w)
+    share = out.agg((F.lit(100.0) * F.count_if(F.col("perto_do_fator"))
+                     / F.count("intensidade_t_t")).alias("pct_perto"))
+    # One-row share, attached like the median.
+    out = out.join(F.broadcast(share), how="left", on=F.lit(True))
     return out.select("codigo_ibge", "ano", "emissao_t", "quantidade_produzida_t", "intensidade_t_t",
-                      "perto_do_fator", pct.alias("pct_perto"))
+                      "perto_do_fator", "pct_perto")
 
 
 def state_emission_context(spark: SparkSession, source_dir: str) -> DataFrame:
