@@ -83,15 +83,17 @@ def point_in_polygon(points: DataFrame, polygons: DataFrame, x: str = "longitude
                                        F.floor(F.col("max_y") / cell_size))).alias("__cy"))
     cells = cells.select(*poly_cols, F.col(geom).alias("__geom"), "min_x", "min_y", "max_x", "max_y",
                          "__cx", "__cy")
-    pts = points.withColumn("__pid", F.monotonically_increasing_id())
-    keyed = pts.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        "__pid", F.col(x).alias("__px"), F.col(y).alias("__py"),
-        F.floor(F.col(x) / cell_size).alias("__cx"), F.floor(F.col(y) / cell_size).alias("__cy"))
+    # Containment depends only on the coordinates: test each distinct position once.
+    keyed = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
+        F.col(x).alias("__px"), F.col(y).alias("__py")).distinct()
+    keyed = keyed.select("__px", "__py", F.floor(F.col("__px") / cell_size).alias("__cx"),
+                         F.floor(F.col("__py") / cell_size).alias("__cy"))
     cand = keyed.join(cells, ["__cx", "__cy"]).where(
         F.col("__px").between(F.col("min_x"), F.col("max_x"))
         & F.col("__py").between(F.col("min_y"), F.col("max_y")))
-    hits = cand.where(contains("__px", "__py", "__geom")).select("__pid", *poly_cols)
-    return pts.join(hits, "__pid", "left").drop("__pid")
+    hits = cand.where(contains("__px", "__py", "__geom")).select(F.col("__px").alias(x), F.col("__py").alias(y),
+                                                                  *poly_cols)
+    return points.join(hits, [x, y], "left")
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
