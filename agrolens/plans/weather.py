@@ -248,11 +248,30 @@ def check_daily_columns(df: DataFrame) -> list[str]:
     return missing
 
 
+def daily_file_columns(df: DataFrame) -> DataFrame:
+    """Per source file: expected columns that hold no value at all in that file's rows.
+
+    In the combined table a column absent from one file's header appears as a
+    column that is entirely NULL for that file, so one aggregation per file
+    (partial on every task) finds the files whose header drifted.
+    """
+    present = [c for c in EXPECTED_DAILY_COLUMNS if c in df.columns and c != "arquivo"]
+    counts = df.groupBy("arquivo").agg(F.count(F.lit(1)).alias("linhas"),
+                                       *[F.count(c).alias(f"__n_{i}") for i, c in enumerate(present)])
+    absent = F.filter(F.array(*[F.when(F.col(f"__n_{i}") == 0, F.lit(c)) for i, c in enumerate(present)]),
+                      lambda c: c.isNotNull())
+    return counts.select("arquivo", "linhas", absent.alias("colunas_ausentes"))
+
+
 def station_year_climate_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily files -> located station-year climate, written as the curated station-year layer."""
     output_dir = output_dir or work_path(spark, "weather")
     raw = daily(spark, source_dir)
     check_daily_columns(raw)
+    headers = write_layer(daily_file_columns(raw), output_dir, "audit", "colunas_por_arquivo")
+    drifted = spark.read.parquet(headers).where(F.size("colunas_ausentes") > 0).count()
+    if drifted:
+        log.warning("%d daily files lack expected columns; see %s", drifted, headers)
     clean = apply_corrections(dated_rows(raw))
     located = located_station_years(spark, source_dir, clean)
     rain = F.col("precipitacao_total_mm")
