@@ -10,13 +10,18 @@ from __future__ import annotations
 from importlib import resources
 
 REFERENCE_SQL = [
+    "boundary_audit",
     "daily_duplicate_report",
+    "emission_cardinality_profile",
     "emission_sentinel_profile",
     "emission_value_counts",
     "gas_label_catalog",
     "hourly_archive_inventory",
+    "municipality_biome_attach",
     "rain_flag_crosstab",
     "soil_carbon_change",
+    "soil_change_distribution",
+    "soil_null_profile",
     "station_coordinate_drift",
 ]
 

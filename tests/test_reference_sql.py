@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from agrolens.plans import REFERENCE_SQL, emissions, hourly, reference_sql, soil, weather
+from agrolens.plans import REFERENCE_SQL, emissions, hourly, reference_sql, soil, star, weather
 
 JOBS = {
     "daily_duplicate_report": weather.daily_duplicate_report,
@@ -19,8 +19,14 @@ JOBS = {
     "rain_flag_crosstab": weather.rain_flag_crosstab,
     "soil_carbon_change": soil.soil_carbon_change,
     "station_coordinate_drift": weather.station_coordinate_drift,
+    "municipality_biome_attach": soil.municipality_biome_attach,
+    "soil_change_distribution": soil.soil_change_distribution,
+    "soil_null_profile": soil.soil_null_profile,
+    "emission_cardinality_profile": emissions.emission_cardinality_profile,
+    "boundary_audit": star.boundary_audit,
 }
-TABLES = ["soil_carbon_wide", "emission_rows", "station_daily", "hourly_archives"]
+TABLES = ["soil_carbon_wide", "emission_rows", "station_daily", "hourly_archives", "predominant_biome",
+          "municipal_boundaries"]
 
 
 def _norm(v):
