@@ -73,7 +73,15 @@ def apply_corrections(df: DataFrame) -> DataFrame:
 
 
 def clean_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return apply_corrections(dated_rows(daily(spark, source_dir)))
+    """Dated, deduplicated and corrected daily rows.
+
+    One hash partitioning on (station, date) serves both the removal of
+    identical rows (all columns, of which these are a subset) and the
+    correction window on the same keys, so the rows are shuffled once.
+    """
+    d = daily(spark, source_dir).withColumn("dia", parse_date(F.col("data"))).where(F.col("dia").isNotNull())
+    d = d.repartition("codigo_wmo", "dia").distinct().withColumn("ano", F.year("dia"))
+    return apply_corrections(d)
 
 
 def flag_days(col: str) -> Column:
