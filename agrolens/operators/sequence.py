@@ -26,12 +26,11 @@ def fill_forward(df: DataFrame, by: Sequence[str], order: str, value: str, out:
     in_bucket = Window.partitionBy(*by, bucket).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     filled = staged.withColumn(local, F.last(value, ignorenulls=True).over(in_bucket))
-    # Per bucket: the last non-null value in it (NULL when none).  Both inputs
-    # are partial aggregations, so this summary costs a scan, not a second window.
-    buckets = staged.select(*by, bucket).distinct()
-    lasts = staged.where(F.col(value).isNotNull()).groupBy(*by, bucket) \
-        .agg(F.max_by(value, F.col(order)).alias("__ff_last"))
-    summary = buckets.join(lasts, [*by, bucket], "left")
+    # Per bucket: the last non-null value in it (NULL when none).  A partial
+    # aggregation over a scan, so this summary never needs a second window over
+    # all rows; max_by skips rows whose ordering is NULL.
+    summary = staged.groupBy(*by, bucket).agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("__ff_last"))
     earlier = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*by, bucket, F.last("__ff_last", ignorenulls=True).over(earlier).alias(carry))
     joined = filled.join(summary, on=[*by, bucket], how="left")
