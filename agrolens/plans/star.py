@@ -210,8 +210,11 @@ def climate_long(spark: SparkSession, source_dir: str, ufs=SCOPE_UFS) -> DataFra
     Returns codigo_ibge, ano, variavel, valor, origem ('observado' or
     'interpolado'), estacoes_observadas, estacoes_idw.
     """
-    values = weather.station_year_values(spark, source_dir)
-    located = weather.located_station_years(spark, source_dir).select("codigo_wmo", "ano", "codigo_ibge")
+    clean = weather.clean_daily(spark, source_dir)
+    positions = weather.yearly_positions(clean)
+    values = weather.station_year_values(spark, source_dir, clean, positions)
+    located = weather.located_station_years(spark, source_dir, clean, positions) \
+        .select("codigo_wmo", "ano", "codigo_ibge")
     obs = values.join(located.where(F.col("codigo_ibge").isNotNull()), ["codigo_wmo", "ano"]) \
         .groupBy("codigo_ibge", "ano", "variavel").agg(F.avg("valor").alias("obs"),
                                                         F.count(F.lit(1)).alias("n_obs"))

@@ -108,6 +108,16 @@ def yearly_climate(clean: DataFrame) -> DataFrame:
     return clean.groupBy("codigo_wmo", "ano").agg(*aggs)
 
 
+def yearly_positions(clean: DataFrame) -> DataFrame:
+    """Median latitude and longitude per station-year (a station-year holds at most a few hundred rows).
+
+    Kept apart from the measures: a median next to a distinct count would make
+    Spark expand every row for the distinct aggregation.
+    """
+    return clean.groupBy("codigo_wmo", "ano").agg(F.median("latitude").alias("latitude"),
+                                                  F.median("longitude").alias("longitude"))
+
+
 def scope_polygons(spark: SparkSession, source_dir: str, ufs=SCOPE_UFS) -> DataFrame:
     """Distinct polygon rows of the states in scope with a real geometry: code, name, state, geometry."""
     b = read_table(spark, source_dir, BOUNDARY_TABLE)
@@ -236,11 +246,15 @@ def station_dependency_violations(spark: SparkSession, source_dir: str) -> DataF
         .select("codigo_wmo", "ufs", "regioes", "municipios")
 
 
-def located_station_years(spark: SparkSession, source_dir: str, clean: DataFrame | None = None) -> DataFrame:
-    """Station-years with median position, most frequent state, containing municipality and state check."""
+def located_station_years(spark: SparkSession, source_dir: str, clean: DataFrame | None = None,
+                          positions: DataFrame | None = None) -> DataFrame:
+    """Station-years with median position, most frequent state, containing municipality and state check.
+
+    ``positions`` (codigo_wmo, ano, latitude, longitude) may be passed when an
+    aggregation of ``clean`` already computed them.
+    """
     clean = clean if clean is not None else clean_daily(spark, source_dir)
-    pos = clean.groupBy("codigo_wmo", "ano").agg(F.median("latitude").alias("latitude"),
-                                                 F.median("longitude").alias("longitude"))
+    pos = positions if positions is not None else yearly_positions(clean)
     uf = most_frequent(clean, ["codigo_wmo", "ano"], "uf", "uf")
     match = smallest_match(pos, scope_polygons(spark, source_dir), ["codigo_wmo", "ano"])
     out = pos.join(uf, ["codigo_wmo", "ano"], "left").join(match, ["codigo_wmo", "ano"], "left")
@@ -389,15 +403,17 @@ def daily_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
 IDW_VARIABLES = ["precipitacao_anual_mm", "temperatura_media_anual_c", "umidade_media_anual_pct"]
 
 
-def station_year_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long station-year values of the three interpolated variables at the yearly median position."""
-    clean = clean_daily(spark, source_dir)
-    yearly = yearly_climate(clean)
-    pos = clean.groupBy("codigo_wmo", "ano").agg(F.median("latitude").alias("latitude"),
-                                                 F.median("longitude").alias("longitude"))
-    y = yearly.join(pos, ["codigo_wmo", "ano"]).withColumn(
-        "precipitacao_anual_mm",
-        F.when(F.col("dias_chuva_validos") > 0, F.col("precipitacao_anual_mm")))
+def station_year_values(spark: SparkSession, source_dir: str, clean: DataFrame | None = None,
+                        positions: DataFrame | None = None) -> DataFrame:
+    """Long station-year values of the three interpolated variables at the yearly median position.
+
+    Rain counts only for years with valid rain days.  ``clean`` and
+    ``positions`` may be passed when the caller already built them.
+    """
+    clean = clean if clean is not None else clean_daily(spark, source_dir)
+    positions = positions if positions is not None else yearly_positions(clean)
+    y = yearly_climate(clean).join(positions, ["codigo_wmo", "ano"]).withColumn("precipitacao_anual_mm",
+                          F.when(F.col("dias_chuva_validos") > 0, F.col("precipitacao_anual_mm")))
     long = y.select("codigo_wmo", "ano", "latitude", "longitude", *IDW_VARIABLES) \
         .unpivot(["codigo_wmo", "ano", "latitude", "longitude"], IDW_VARIABLES, "variavel", "valor")
     return long.where(F.col("valor").isNotNull())
