@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens.functions.text import LOOSE_NUMBER_PATTERN, slugify, strip_ws
-from agrolens.operators.quality import profile_columns, value_counts
+from agrolens.operators.quality import value_counts
 from agrolens.operators.ranking import top_k
+from agrolens.operators.reshape import constant_columns
 from agrolens.operators.stats import exact_quantiles, pearson_p_value, pearson_r
 from agrolens.session import work_path
 from agrolens.sources.sinks import write_layer
@@ -98,6 +99,27 @@ def to_long(df: DataFrame, keys: list[str], years) -> DataFrame:
     return long.select(*keys, "ano", cell_value(F.col("__cell")).alias("valor"))
 
 
+def scan_emissions(df: DataFrame, years=None, crops=None, activity: str | None = None,
+                   gas: str | None = None, files=None) -> DataFrame:
+    """Projected, filtered scan of the wide emission rows.
+
+    ``crops`` matches the trimmed product, ``activity`` the general activity,
+    ``gas`` the exact label and ``files`` the source file; only the key columns
+    and the chosen year columns are read.
+    """
+    cond = F.lit(True)
+    if crops is not None:
+        cond = cond & strip_ws(F.col("produto_ou_sistema")).isin(list(crops))
+    if activity is not None:
+        cond = cond & (F.col("atividade_geral") == activity)
+    if gas is not None:
+        cond = cond & (F.col("gas") == gas)
+    if files is not None:
+        cond = cond & F.col("arquivo").isin(list(files))
+    cols = ["arquivo", *KEY_COLUMNS, *[year_col(y) for y in (years if years is not None else ALL_YEARS)]]
+    return df.where(cond).select(*cols)
+
+
 def soy_ar6_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Soy GWP-AR6 rows, identical rows once, rows with a marker in 2019-2024 dropped."""
     e = emissions(spark, source_dir).where(is_soy() & (F.col("gas") == GAS_AR6))
@@ -140,15 +162,7 @@ def emission_sentinel_profile(spark: SparkSession, source_dir: str) -> DataFrame
 
 def emission_constant_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the soy GWP-AR6 extract holding a single value (or only nulls), which can be dropped."""
-    e = emissions(spark, source_dir).where(is_soy() & (F.col("gas") == GAS_AR6))
-    cols = e.columns
-    prof = profile_columns(e.select(*[F.col(c).cast("string").alias(c) for c in cols]), cols, {
-        "mn": lambda c: F.min(c),
-        "mx": lambda c: F.max(c),
-        "nn": lambda c: F.count(c),
-    })
-    return prof.where((F.col("nn") == 0) | (F.col("mn") == F.col("mx"))) \
-        .select("coluna", F.when(F.col("nn") > 0, F.col("mn")).alias("valor"))
+    return constant_columns(emissions(spark, source_dir).where(is_soy() & (F.col("gas") == GAS_AR6)))
 
 
 def emission_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:

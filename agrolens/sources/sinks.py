@@ -11,9 +11,15 @@ def layer_path(root: str, layer: str, name: str) -> str:
 
 
 def write_layer(df: DataFrame, root: str, layer: str, name: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> str:
-    """Overwrite ``<root>/<layer>/<name>`` with ``df``; CSV gets a header row.  Returns the path."""
+                partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> str:
+    """Overwrite ``<root>/<layer>/<name>`` with ``df``; CSV gets a header row.  Returns the path.
+
+    ``sort_by`` orders rows inside each output file (no global sort, so no
+    extra shuffle), which keeps published files in key order for readers.
+    """
     path = layer_path(root, layer, name)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", "true")
