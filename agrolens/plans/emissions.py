@@ -486,3 +486,21 @@ def state_emission_context(spark: SparkSession, source_dir: str) -> DataFrame:
                     "emissao_absoluta",
                     F.coalesce(F.col("emissao_municipal_t"), F.lit(0.0)).alias("emissao_municipal_t"),
                     F.coalesce(F.col("municipios"), F.lit(0)).cast("long").alias("municipios"))
+
+
+GASES_FILE = "emissoes_gases.csv"
+
+
+def soy_gas_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Soy emissions in physical tonnes per gas and year (2019-2024), from the gases file.
+
+    Identical rows count once; rows with the uncaptured marker in 2019-2024
+    are dropped, as for the CO2e slices; the gas is the label's formula.
+    """
+    e = emissions(spark, source_dir).where(is_soy() & (F.col("arquivo") == GASES_FILE))
+    e = e.distinct().where(~has_marker(RECENT_YEARS))
+    e = e.withColumn("gas_formula", split_gas_label(F.col("gas"))["metrica"])
+    long = to_long(e, ["gas_formula"], RECENT_YEARS)
+    return long.groupBy(F.col("gas_formula").alias("gas"), "ano").agg(
+        F.coalesce(F.sum("valor"), F.lit(0.0)).alias("emissao_t"),
+        F.count("valor").alias("celulas"))
