@@ -25,7 +25,7 @@ NUM = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
 
 
 def brute_curate(rows, first_year, last_year):
-    """Reference curation written as a straightforward loop over ordered lines."""
+    """Plain-Python curation written as a straightforward loop over ordered lines."""
     cells, names = {}, {}
     current = {}
     for arquivo, linha, texto in sorted(rows):
@@ -90,7 +90,7 @@ MADE_UP = [
 ]
 
 
-def test_made_up_report_matches_reference(spark):
+def test_made_up_report_matches_plain_python(spark):
     lines = spark.createDataFrame(MADE_UP, "arquivo string, linha bigint, texto string")
     got = {(r["codigo_ibge"], r["ano"], r["cultura"]): r.asDict()
            for r in crops.curate_crop_lines(lines, 2018, 2024).collect()}
@@ -119,7 +119,7 @@ def test_parse_rows_per_line(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_curated_table_matches_reference_on_given_tables(spark, data_root, folder):
+def test_curated_table_matches_plain_python_on_given_tables(spark, data_root, folder):
     src = os.path.join(data_root, folder)
     pdf = pd.read_parquet(os.path.join(src, "crop_report_lines.parquet"))
     rows = list(pdf[["arquivo", "linha", "texto"]].itertuples(index=False, name=None))
@@ -131,7 +131,7 @@ def test_curated_table_matches_reference_on_given_tables(spark, data_root, folde
             assert _same(value, got[key][col]), (key, col, value, got[key][col])
 
 
-def test_top_municipalities_against_reference(spark, sf001):
+def test_top_municipalities_against_plain_python(spark, sf001):
     pdf = pd.read_parquet(os.path.join(sf001, "crop_report_lines.parquet"))
     cur = brute_curate(list(pdf[["arquivo", "linha", "texto"]].itertuples(index=False, name=None)), 2019, 2024)
     totals = {}
