@@ -397,21 +397,19 @@ def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write each table (dimension first); empty tables are skipped and a failure does not stop the rest.
+    """Write each table (dimension first); a failure does not stop the rest.
 
-    Returns one status row per table: tabela, status ('carregada', 'vazia'
-    or 'erro'), linhas, caminho, erro.
+    Each table is computed once: it is written, then counted from the written
+    files (a metadata-cheap Parquet count).  Returns one status row per table:
+    tabela, status ('carregada', 'vazia' or 'erro'), linhas, caminho, erro.
     """
     statuses = []
     for name, df in tables.items():
         path = f"{target.rstrip('/')}/{name}"
         try:
-            if df.isEmpty():
-                statuses.append((name, "vazia", 0, None, None))
-                continue
             df.write.mode("overwrite").parquet(path)
             n = spark.read.parquet(path).count()
-            statuses.append((name, "carregada", n, path, None))
+            statuses.append((name, "carregada" if n else "vazia", n, path, None))
         except Exception as exc:  # a failing table is reported and the load goes on
             log.exception("loading %s failed", name)
             statuses.append((name, "erro", 0, None, f"{type(exc).__name__}: {exc}"[:500]))
