@@ -163,12 +163,18 @@ def hourly_ingest_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_precipitation_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Per-member rain diagnostics; writes diagnostics, yearly and year x state audits, dry members and errors."""
+    """Per-member rain diagnostics; writes diagnostics, yearly and year x state audits, dry members and errors.
+
+    Errors (members without a header or a rain column) are written beside the
+    four audit outputs and never stop the batch.
+    """
     output_dir = output_dir or work_path(spark, "hourly")
     diag = member_diagnostics(spark, source_dir)
     path = write_layer(diag, output_dir, "audit", "diagnostico_membros")
     diag_back = spark.read.parquet(path)
-    write_layer(audit_levels(diag_back), output_dir, "audit", "auditoria_chuva")
+    levels = audit_levels(diag_back)
+    write_layer(levels.where(F.col("nivel") == "ano"), output_dir, "audit", "auditoria_anual")
+    write_layer(levels.where(F.col("nivel") == "ano_uf"), output_dir, "audit", "auditoria_ano_uf")
     write_layer(dry_members(diag_back), output_dir, "audit", "estacoes_secas_suspeitas")
     write_layer(ingest_errors(spark, source_dir), output_dir, "audit", "erros_ingestao")
     return diag_back.drop("caminho")
