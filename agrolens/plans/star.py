@@ -19,7 +19,7 @@ from agrolens.functions.text import SCOPE_UFS, region_from_uf, strip_ws
 from agrolens.operators.geo import bounding_box, has_area, idw
 from agrolens.operators.stats import exact_quantiles
 from agrolens.plans import crops, emissions, soil, weather
-from agrolens.session import work_path
+from agrolens.session import checkpoint_dir, work_path
 from agrolens.sources.sinks import write_layer
 from agrolens.sources.tables import read_table
 
@@ -169,7 +169,9 @@ def environment_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     lc = land_cover_table(spark, source_dir)
     s = soil.curated_soil(spark, source_dir).select(F.col("codigo_ibge").cast("long").alias("codigo_ibge"), "ano",
                                                     "carbono_solo_t_ha")
-    j = lc.join(s, ["codigo_ibge", "ano"], "left")
+    checkpoint_dir(spark)
+    # Municipality-year grain, used for the terciles and for the classes: materialise once.
+    j = lc.join(s, ["codigo_ibge", "ano"], "left").checkpoint(eager=True)
     q = exact_quantiles(j, ["ano"], "carbono_solo_t_ha", {"q1": 1.0 / 3.0, "q2": 2.0 / 3.0}).drop("n")
     # One row per year: a small side.
     j = j.join(F.broadcast(q), "ano", "left")
@@ -218,7 +220,10 @@ def climate_long(spark: SparkSession, source_dir: str, ufs=SCOPE_UFS) -> DataFra
     obs = values.join(located.where(F.col("codigo_ibge").isNotNull()), ["codigo_wmo", "ano"]) \
         .groupBy("codigo_ibge", "ano", "variavel").agg(F.avg("valor").alias("obs"),
                                                         F.count(F.lit(1)).alias("n_obs"))
-    dim = municipality_dim(spark, source_dir, ufs)
+    checkpoint_dir(spark)
+    # The dimension is bounded by the number of municipalities and is used twice below:
+    # materialise it once in the shared checkpoint folder.
+    dim = municipality_dim(spark, source_dir, ufs).checkpoint(eager=True)
     targets = dim.select("codigo_ibge", F.col("latitude").cast("double").alias("latitude"),
                          F.col("longitude").cast("double").alias("longitude"))
     est = idw(targets, values, ["ano", "variavel"]).withColumnRenamed("valor", "est") \
@@ -315,6 +320,9 @@ def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("pct_cobertura_natural").alias("cobertura_natural"))
     j = base.join(em, ["codigo_ibge", "ano"], "left").join(clim, ["codigo_ibge", "ano"], "left") \
         .join(cover, ["codigo_ibge", "ano"], "left")
+    # Municipality-year grain, read three times below (bounds, scores, terciles): materialise once.
+    checkpoint_dir(spark)
+    j = j.checkpoint(eager=True)
     bounds = j.groupBy("ano").agg(*[x for p in PILLARS for x in (F.min(p).alias(f"{p}__min"),
                                                                   F.max(p).alias(f"{p}__max"))])
     # One row per year: a small side.
@@ -392,8 +400,16 @@ def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicate or null primary keys and orphan foreign keys per star table."""
-    t = star_tables(spark, source_dir)
-    return key_audit({k: t[k] for k in KEYS})
+    fact, _ = emissions.soy_emission_fact(spark, source_dir)
+    checkpoint_dir(spark)
+    # The dimension is read once per fact for the orphan check: materialise it once.
+    dim = municipality_dim(spark, source_dir).checkpoint(eager=True)
+    return key_audit({
+        "dim_municipio": dim,
+        "fato_soja": soy_fact_table(spark, source_dir),
+        "fato_cobertura": land_cover_table(spark, source_dir),
+        "fato_emissao_soja": fact,
+    })
 
 
 def load_star(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
