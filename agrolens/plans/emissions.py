@@ -284,8 +284,8 @@ def soy_emission_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def soy_direct_indirect_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Direct and indirect shares of the 2019-2024 soy GWP-AR6 total."""
-    long = to_long(soy_ar6_slice(spark, source_dir).withColumn("recorte", strip_ws(F.col("recorte"))),
-                   ["recorte"], RECENT_YEARS)
+    soy = soy_ar6_slice(spark, source_dir).withColumn("recorte", strip_ws(F.col("recorte")))
+    long = to_long(soy.where(F.col("recorte").isNotNull()), ["recorte"], RECENT_YEARS)
     g = long.groupBy("recorte").agg(F.coalesce(F.sum("valor"), F.lit(0.0)).alias("emissao_t"))
     total = F.sum("emissao_t").over(Window.partitionBy())
     return g.withColumn("participacao_pct", F.when(total != 0, F.lit(100.0) * F.col("emissao_t") / total))
@@ -316,7 +316,8 @@ def gwp_methodology_comparison(spark: SparkSession, source_dir: str) -> DataFram
 def crop_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly 1970-2024 GWP-AR6 totals per crop of the agriculture activity (0 when no value)."""
     e = emissions(spark, source_dir).where((F.col("atividade_geral") == AGRICULTURE) & (F.col("gas") == GAS_AR6))
-    e = e.distinct().withColumn("cultura", strip_ws(F.col("produto_ou_sistema")))
+    # Rows without a product name belong to no crop series.
+    e = e.distinct().withColumn("cultura", strip_ws(F.col("produto_ou_sistema"))).where(F.col("cultura").isNotNull())
     long = to_long(e, ["cultura"], ALL_YEARS)
     return long.groupBy("cultura", "ano").agg(F.coalesce(F.sum("valor"), F.lit(0.0)).alias("emissao_t"))
 
