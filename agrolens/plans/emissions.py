@@ -500,7 +500,7 @@ def soy_gas_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     e = emissions(spark, source_dir).where(is_soy() & (F.col("arquivo") == GASES_FILE))
     e = e.distinct().where(~has_marker(RECENT_YEARS))
-    e = e.withColumn("gas_formula", split_gas_label(F.col("gas"))["metrica"])
+    e = e.withColumn("gas_formula", split_gas_label(F.col("gas"))["metrica"]).where(F.col("gas_formula").isNotNull())
     long = to_long(e, ["gas_formula"], RECENT_YEARS)
     return long.groupBy(F.col("gas_formula").alias("gas"), "ano").agg(
         F.coalesce(F.sum("valor"), F.lit(0.0)).alias("emissao_t"),
