@@ -1,8 +1,8 @@
 """CSV files of unknown dialect, such as star tables exported by different tools.
 
-Per file the dialect is decided from its first bytes: valid UTF-8 with a
-comma-separated header -> comma/UTF-8; valid UTF-8 otherwise -> semicolon;
-not valid UTF-8 -> semicolon/Latin-1.  Files are then read with one
+Per file the dialect is decided from its bytes: valid UTF-8 (checked over
+the whole file) with a comma-separated header line -> comma/UTF-8; valid
+UTF-8 otherwise -> semicolon; not valid UTF-8 -> semicolon/Latin-1.  Files are then read with one
 ``spark.read.csv`` per dialect, values as text, and column names are
 normalised (trimmed, lower case, space, hyphen and dot -> '_').
 """
@@ -26,12 +26,10 @@ def detect_dialects(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
     """One row per CSV file under ``path``: caminho, separador, codificacao."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true") \
         .load(path)
+    # Validity is decided on the whole file: one byte that is not UTF-8 anywhere makes it Latin-1.
+    valid = F.coalesce(F.is_valid_utf8(F.col("content").cast("string")), F.lit(False))
     head = F.substring(F.col("content"), 1, PROBE_BYTES)
-    utf8 = F.is_valid_utf8(head.cast("string"))
-    # A cut multi-byte character at the probe's end must not count as invalid: check the first line only.
     first_line = F.substring_index(F.decode(head, "ISO-8859-1"), "\n", 1)
-    line_utf8 = F.is_valid_utf8(F.encode(first_line, "ISO-8859-1").cast("string"))
-    valid = utf8 | line_utf8
     comma = F.size(F.split(first_line, ",", -1)) > 1
     return files.select(
         F.col("path").alias("caminho"),

@@ -101,3 +101,22 @@ def test_reshaping_operators(spark, scratch_dir):
     assert drop_constant_columns(df, keep=["k"]).columns == ["c", "k", "ano"]
     path = write_layer(df, scratch_dir, "curated", "t", sort_by=["c"])
     assert spark.read.parquet(path).count() == 2
+
+
+def test_dialect_detection_reads_whole_files(spark, scratch_dir):
+    from agrolens.sources.csv_dialect import detect_dialects, read_csv_auto
+
+    folder = os.path.join(scratch_dir, "star")
+    os.makedirs(folder)
+    # Made-up exports: the Latin-1 byte sits far past the first 64 KB of the file.
+    late = "codigo;nome\n" + "".join(f"{i};linha\n" for i in range(20000)) + "x99;Ação\n"
+    with open(os.path.join(folder, "late.csv"), "wb") as f:
+        f.write(late.encode("latin-1"))
+    with open(os.path.join(folder, "comma.csv"), "w", encoding="utf-8") as f:
+        f.write("Codigo IBGE,Nome-Mun\n1,São\n")
+    d = {os.path.basename(r["caminho"]): (r["separador"], r["codificacao"])
+         for r in detect_dialects(spark, folder).collect()}
+    assert d == {"late.csv": (";", "ISO-8859-1"), "comma.csv": (",", "UTF-8")}
+    df = read_csv_auto(spark, folder)
+    assert set(df.columns) == {"codigo", "nome", "codigo_ibge", "nome_mun"}
+    assert df.where("codigo = 'x99'").first()["nome"] == "Ação"
