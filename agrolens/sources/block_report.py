@@ -37,7 +37,7 @@ VALUE_COLUMNS = 14
 
 def _marker_variable(first_field) -> F.Column:
     """The variable a marker line opens; '' for an unknown block title."""
-    title = F.substring(first_field, len(MARKER_PREFIX) + 1, 10_000)
+    title = F.substr(first_field, F.lit(len(MARKER_PREFIX) + 1))
     expr = F.lit("")
     for label, name in reversed(VARIABLES):
         expr = F.when(title.startswith(label), F.lit(name)).otherwise(expr)
