@@ -9,6 +9,7 @@ order, batch size or restarts, because it is a maximum over all rows seen.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +55,59 @@ def run_daily_upsert(spark: SparkSession, source: str, state_dir: str, max_files
     q.awaitTermination()
 
 
-def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The station-day table as of the last completed micro-batch."""
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
+    """(last batch folded, path) of the newest complete snapshot, if any."""
+    root = f"{state_dir}/snapshots"
+    try:
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS") \
+            .option("recursiveFileLookup", "true").load(root).select("path").collect()
+    except AnalysisException:  # no snapshot folder yet
+        return None
+    done = []
+    for row in listing:
+        parent = row["path"].rsplit("/", 1)[0]
+        tag = parent.rsplit("/", 1)[-1]
+        if tag.startswith("upto="):
+            done.append((int(tag[len("upto="):]), parent))
+    return max(done) if done else None
+
+
+def _rows_since(spark: SparkSession, state_dir: str) -> tuple[DataFrame, int]:
+    """Snapshot rows plus log rows of later batches, and the last batch seen."""
     log = spark.read.parquet(f"{state_dir}/log")
-    return resolve_station_days(log.drop("bucket", "batch_id")).select(*OUTPUT_COLUMNS)
+    snap = _latest_snapshot(spark, state_dir)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if snap is None:
+        return log.drop("bucket", "batch_id"), last
+    upto, path = snap
+    recent = log.where(F.col("batch_id") > upto).drop("bucket", "batch_id")
+    return spark.read.parquet(path).unionByName(recent), last
+
+
+def current_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The station-day table as of the last completed micro-batch.
+
+    Reads the newest snapshot and only the log batches written after it (the
+    batch id is a partition column, so older batches are pruned).  Taking the
+    winner is associative, so winners of a snapshot plus later rows give the
+    same table as all rows.
+    """
+    rows, _ = _rows_since(spark, state_dir)
+    return resolve_station_days(rows).select(*OUTPUT_COLUMNS)
+
+
+def compact_station_days(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the log up to its last batch into a new snapshot; returns that batch id.
+
+    Snapshots go to fresh folders named by the last batch they contain, so a
+    failed compaction leaves the previous snapshot in use; nothing is deleted.
+    """
+    rows, last = _rows_since(spark, state_dir)
+    if last is None:
+        return None
+    resolved = resolve_station_days(rows)
+    resolved.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={int(last)}")
+    return int(last)
 
 
 def daily_weather_stream_upsert(spark: SparkSession, source_dir: str, state_dir: str | None = None,

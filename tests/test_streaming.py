@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from agrolens.sources.hourly import MEMBER
-from agrolens.streaming.daily_upsert import OUTPUT_COLUMNS, current_table, run_daily_upsert
+from agrolens.streaming.daily_upsert import OUTPUT_COLUMNS, compact_station_days, current_table, run_daily_upsert
 from agrolens.streaming.hourly_diagnostics import (
     current_diagnostics,
     member_diagnostics,
@@ -52,6 +52,7 @@ def test_daily_upsert_survives_restart(spark, odd, scratch_dir):
     _split_to_files(pdf.iloc[:half], src, 2)
     run_daily_upsert(spark, src, state)
     run_daily_upsert(spark, src, state)  # restart with nothing new: no duplicates
+    assert compact_station_days(spark, state) is not None  # fold the first batches into a snapshot
     _split_to_files(pdf.iloc[half:], src, 2, start=2)
     run_daily_upsert(spark, src, state)  # restart picks up the new files only
     got = {(r["codigo_wmo"], r["data"]): r for r in current_table(spark, state).collect()}
