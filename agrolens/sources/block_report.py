@@ -83,19 +83,27 @@ def parse_block_report(lines: DataFrame, years: Sequence[int] | None = None,
     """
     rows = data_lines(lines, bucket_size)
     name = split_name_uf(unquote(F.col("campos")[1]))
+    first, count = FIRST_YEAR, VALUE_COLUMNS // 2
+    wanted = sorted(set(years)) if years is not None else None
+    contiguous = bool(wanted) and wanted == list(range(wanted[0], wanted[-1] + 1)) \
+        and wanted[0] >= FIRST_YEAR and wanted[-1] < FIRST_YEAR + count
+    if contiguous:
+        # Explode only the wanted years' cells instead of exploding all and filtering.
+        first, count = wanted[0], len(wanted)
+    start = 3 + 2 * (first - FIRST_YEAR)
     rows = rows.select(
         "arquivo", "linha", F.col("primeiro").alias("codigo_ibge"),
         name["municipio"].alias("municipio"), name["uf"].alias("uf"), "variavel",
-        F.posexplode(F.slice("campos", 3, VALUE_COLUMNS)).alias("pos", "campo"),
+        F.posexplode(F.slice("campos", start, 2 * count)).alias("pos", "campo"),
     )
     rows = rows.select(
         "arquivo", "linha", "codigo_ibge", "municipio", "uf", "variavel",
-        (F.lit(FIRST_YEAR) + F.floor(F.col("pos") / 2)).cast("int").alias("ano"),
+        (F.lit(first) + F.floor(F.col("pos") / 2)).cast("int").alias("ano"),
         F.when(F.col("pos") % 2 == 0, F.lit(CROPS[0])).otherwise(F.lit(CROPS[1])).alias("cultura"),
         unquote(F.col("campo")).alias("valor_texto"),
     )
-    if years is not None:
-        rows = rows.where(F.col("ano").isin(list(years)))
+    if wanted is not None and not contiguous:
+        rows = rows.where(F.col("ano").isin(wanted))
     return rows
 
 
