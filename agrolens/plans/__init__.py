@@ -11,12 +11,14 @@ from importlib import resources
 
 REFERENCE_SQL = [
     "boundary_audit",
+    "crop_block_duplicates",
     "daily_duplicate_report",
     "emission_cardinality_profile",
     "emission_sentinel_profile",
     "emission_value_counts",
     "gas_label_catalog",
     "hourly_archive_inventory",
+    "hourly_ingest_errors",
     "municipality_biome_attach",
     "rain_flag_crosstab",
     "soil_carbon_change",

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from agrolens.plans import REFERENCE_SQL, emissions, hourly, reference_sql, soil, star, weather
+from agrolens.plans import REFERENCE_SQL, crops, emissions, hourly, reference_sql, soil, star, weather
 
 JOBS = {
     "daily_duplicate_report": weather.daily_duplicate_report,
@@ -24,9 +24,11 @@ JOBS = {
     "soil_null_profile": soil.soil_null_profile,
     "emission_cardinality_profile": emissions.emission_cardinality_profile,
     "boundary_audit": star.boundary_audit,
+    "crop_block_duplicates": crops.crop_block_duplicates,
+    "hourly_ingest_errors": hourly.hourly_ingest_errors,
 }
 TABLES = ["soil_carbon_wide", "emission_rows", "station_daily", "hourly_archives", "predominant_biome",
-          "municipal_boundaries"]
+          "municipal_boundaries", "crop_report_lines", "hourly_lines"]
 
 
 def _norm(v):
