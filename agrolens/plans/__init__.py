@@ -19,10 +19,13 @@ REFERENCE_SQL = [
     "gas_label_catalog",
     "hourly_archive_inventory",
     "hourly_ingest_errors",
+    "largest_carbon_losses",
     "municipality_biome_attach",
     "rain_flag_crosstab",
     "soil_carbon_change",
+    "soil_carbon_year_matrix",
     "soil_change_distribution",
+    "soil_expectations",
     "soil_null_profile",
     "station_coordinate_drift",
 ]
