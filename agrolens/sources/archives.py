@@ -4,10 +4,13 @@
 two tables the hourly jobs use: a listing (``caminho, pasta_ano,
 zip_valido, membro, tamanho_bytes``; one row with a NULL member for a file
 that is not a readable ZIP) and the decoded lines of every member
-(``caminho, membro, linha, texto``).  ZIP files do not split, so each archive
-is one task: ``binaryFile`` hands the bytes to a pandas function that opens
-the archive with ``zipfile``.  An archive must therefore fit in executor
-memory; the lines are then spread by Spark like any other table.
+(``caminho, membro, linha, texto``).
+
+ZIP files do not split.  With ``per_member=True`` (archives on storage that
+executors can open as files, such as a shared mount) the members are listed
+first, spread over tasks, and each task opens its archive and reads only its
+own member, so no task holds a whole archive.  Otherwise ``binaryFile`` hands
+each archive's bytes to one task, and an archive must fit in executor memory.
 """
 
 from __future__ import annotations
@@ -71,10 +74,51 @@ def _member_lines(encoding: str):
     return extract
 
 
-def read_zip_archives(spark: SparkSession, root: str, glob: str = "*.zip",
-                      encoding: str = "latin-1") -> tuple[DataFrame, DataFrame]:
-    """(listing, lines) of every ZIP archive under ``root``; members are decoded with ``encoding``."""
+def _local_path(uri: str) -> str:
+    return uri[len("file:"):] if uri.startswith("file:") else uri
+
+
+def _member_lines_from_path(encoding: str):
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for caminho, membro in zip(batch["caminho"], batch["membro"]):
+                with zipfile.ZipFile(_local_path(caminho)) as z:
+                    lines = z.read(membro).decode(encoding, errors="replace").splitlines()
+                if lines:
+                    yield pd.DataFrame({"caminho": caminho, "membro": membro,
+                                        "linha": range(1, len(lines) + 1), "texto": lines})
+    return extract
+
+
+def _list_members_from_path(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for caminho, ano, length in zip(batch["caminho"], batch["pasta_ano"], batch["length"]):
+            try:
+                with zipfile.ZipFile(_local_path(caminho)) as z:
+                    infos = [i for i in z.infolist() if not i.is_dir()]
+                rows += [(caminho, ano, True, i.filename, i.file_size) for i in infos]
+            except zipfile.BadZipFile:
+                rows.append((caminho, ano, False, None, length))
+        yield pd.DataFrame(rows, columns=["caminho", "pasta_ano", "zip_valido", "membro", "tamanho_bytes"])
+
+
+def read_zip_archives(spark: SparkSession, root: str, glob: str = "*.zip", encoding: str = "latin-1",
+                      per_member: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(listing, lines) of every ZIP archive under ``root``; members are decoded with ``encoding``.
+
+    ``per_member`` reads each member in its own task straight from the
+    archive file (executors must be able to open the paths).
+    """
     archives = _archives(spark, root, glob)
-    listing = archives.mapInPandas(_list_members, LISTING_SCHEMA)
-    lines = archives.select("caminho", "content").mapInPandas(_member_lines(encoding), LINES_SCHEMA)
+    if not per_member:
+        listing = archives.mapInPandas(_list_members, LISTING_SCHEMA)
+        lines = archives.select("caminho", "content").mapInPandas(_member_lines(encoding), LINES_SCHEMA)
+        return listing, lines
+    # Only the file listing is read here; archive bytes are opened inside the tasks.
+    listing = archives.select("caminho", "pasta_ano", "length").mapInPandas(_list_members_from_path, LISTING_SCHEMA)
+    members = listing.where(F.col("zip_valido")).select("caminho", "membro")
+    # One member per task at most: members of one archive spread over the cluster.
+    spread = members.repartition(F.col("caminho"), F.col("membro"))
+    lines = spread.mapInPandas(_member_lines_from_path(encoding), LINES_SCHEMA)
     return listing, lines

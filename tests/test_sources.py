@@ -76,6 +76,9 @@ def test_read_zip_archives_feeds_the_hourly_jobs(spark, scratch_dir):
     with open(os.path.join(root, "2020", "2020.zip"), "wb") as f:
         f.write(b"not a zip")
     listing, lines = read_zip_archives(spark, root)
+    listing2, lines2 = read_zip_archives(spark, root, per_member=True)
+    assert sorted(map(tuple, listing.collect()), key=repr) == sorted(map(tuple, listing2.collect()), key=repr)
+    assert lines.exceptAll(lines2).count() == 0 and lines2.exceptAll(lines).count() == 0
     lst = {(r["pasta_ano"], r["membro"]): r for r in listing.collect()}
     assert lst[(2019, "A_2019.CSV")]["zip_valido"] and lst[(2020, None)]["zip_valido"] is False
     info = {r["membro"]: r for r in member_info(lines).collect()}
