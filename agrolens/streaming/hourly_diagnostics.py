@@ -10,6 +10,7 @@ final result equals the batch computation over all lines.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,14 +62,49 @@ def run_hourly_stream(spark: SparkSession, lines_source: str, archives: DataFram
     q.awaitTermination()
 
 
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
+    """(last batch folded, path) of the newest complete diagnostics snapshot, if any."""
+    try:
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", "_SUCCESS") \
+            .option("recursiveFileLookup", "true").load(f"{state_dir}/snapshots").select("path").collect()
+    except AnalysisException:  # no snapshot folder yet
+        return None
+    done = []
+    for row in listing:
+        parent = row["path"].rsplit("/", 1)[0]
+        tag = parent.rsplit("/", 1)[-1]
+        if tag.startswith("upto="):
+            done.append((int(tag[len("upto="):]), parent))
+    return max(done) if done else None
+
+
 def current_diagnostics(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Per member, the diagnostics row of the latest batch that touched it."""
-    log = spark.read.parquet(f"{state_dir}/diagnostics")
+    """Per member, the diagnostics row of the latest batch that touched it.
+
+    Reads the newest snapshot (rows tagged with the last batch they fold) and
+    only the log batches written after it.
+    """
+    log = spark.read.parquet(f"{state_dir}/diagnostics").drop("bucket")
+    snap = _latest_snapshot(spark, state_dir)
+    if snap is not None:
+        upto, path = snap
+        log = spark.read.parquet(path).unionByName(log.where(F.col("batch_id") > upto))
     latest = F.max("batch_id").over(Window.partitionBy(*MEMBER))
     return log.withColumn("__latest", latest).where(F.col("batch_id") == F.col("__latest")) \
         .select(*OUTPUT_COLUMNS)
 
 
+def compact_diagnostics(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the diagnostics log into a snapshot named by its last batch; nothing is deleted."""
+    log = spark.read.parquet(f"{state_dir}/diagnostics")
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    current = current_diagnostics(spark, state_dir).withColumn("batch_id", F.lit(int(last)))
+    current.write.mode("overwrite").parquet(f"{state_dir}/snapshots/upto={int(last)}")
+    return int(last)
+
+
 def hourly_diagnostics_stream(spark: SparkSession, source_dir: str, state_dir: str | None = None,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Stream ``hourly_lines`` (with ``hourly_archives``) into per-member diagnostics; return the current state."""

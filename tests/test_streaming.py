@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from agrolens.sources.hourly import MEMBER
 from agrolens.streaming.daily_upsert import OUTPUT_COLUMNS, compact_station_days, current_table, run_daily_upsert
 from agrolens.streaming.hourly_diagnostics import (
+    compact_diagnostics,
     current_diagnostics,
     member_diagnostics,
     run_hourly_stream,
@@ -86,6 +87,7 @@ def test_hourly_stream_equals_batch(spark, data_root, scratch_dir):
     third = len(pdf) // 3
     _split_to_files(pdf.iloc[:third], incoming, 2)
     run_hourly_stream(spark, incoming, archives, state)
+    assert compact_diagnostics(spark, state) is not None
     _split_to_files(pdf.iloc[third:], incoming, 3, start=2)
     run_hourly_stream(spark, incoming, archives, state, max_files_per_trigger=2)
     got = current_diagnostics(spark, state)
