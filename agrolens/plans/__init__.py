@@ -13,7 +13,10 @@ REFERENCE_SQL = [
     "boundary_audit",
     "crop_block_duplicates",
     "daily_duplicate_report",
+    "daily_flag_value_counts",
+    "daily_null_profile",
     "emission_cardinality_profile",
+    "emission_constant_columns",
     "emission_sentinel_profile",
     "emission_value_counts",
     "gas_label_catalog",
