@@ -28,3 +28,19 @@ def test_strict_curation_raises_on_violations(spark, sf001, scratch_dir):
         crops.crop_report_curate(spark, sf001, output_dir=scratch_dir, strict=True)
     back = crops.crop_report_curate(spark, sf001, output_dir=scratch_dir)
     assert back.count() > 0
+
+
+def test_segmented_export_folders_and_counts(spark, sf001, scratch_dir):
+    import os
+
+    from agrolens.plans import soil
+
+    report = star.segmented_export(spark, sf001, output_dir=scratch_dir).collect()
+    by_layer = {}
+    for r in report:
+        folder = r["pasta"].replace("file:", "")
+        assert os.path.isdir(folder), folder
+        by_layer[r["camada"]] = by_layer.get(r["camada"], 0) + r["linhas"]
+    assert by_layer["solo"] == soil.curated_soil(spark, sf001).count()
+    assert by_layer["culturas"] == crops.curated_crops(spark, sf001, 2018, 2024).count()
+    assert set(by_layer) == {"culturas", "solo", "clima"}
