@@ -164,3 +164,11 @@ def test_curate_writes_and_reads_back(spark, sf001, scratch_dir):
     assert back.count() == crops.curated_crops(spark, sf001).count()
     assert os.path.isdir(os.path.join(scratch_dir, "processed", "crops"))
     assert back.agg(F.min("ano"), F.max("ano")).first() == (2019, 2024)
+
+
+def test_parse_does_not_depend_on_bucket_size(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "crop_report_lines.parquet"))
+    small = parse_block_report(lines, bucket_size=3).collect()
+    default = parse_block_report(lines).collect()
+    assert sorted(map(tuple, small), key=repr) == sorted(map(tuple, default), key=repr)
+    assert len(default) > 0
