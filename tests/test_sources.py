@@ -123,3 +123,37 @@ def test_dialect_detection_reads_whole_files(spark, scratch_dir):
     df = read_csv_auto(spark, folder)
     assert set(df.columns) == {"codigo", "nome", "codigo_ibge", "nome_mun"}
     assert df.where("codigo = 'x99'").first()["nome"] == "Ação"
+
+
+def test_geojson_boundaries_feed_point_in_polygon(spark, scratch_dir):
+    import json
+
+    from agrolens.operators.geo import point_in_polygon
+    from agrolens.sources.boundaries import read_geojson_boundaries
+
+    # Made-up features: a square with a hole, a two-part municipality and an unsupported geometry.
+    feats = [
+        {"type": "Feature", "properties": {"CD_MUN": "5100001", "NM_MUN": "A", "SIGLA_UF": "MT", "NM_REGIA": "CO",
+                                           "AREA_KM2": 1.0},
+         "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 4], [0, 0]],
+                                                         [[1, 1], [3, 1], [3, 3], [1, 3], [1, 1]]]}},
+        {"type": "Feature", "properties": {"CD_MUN": "4100001", "NM_MUN": "B", "SIGLA_UF": "PR", "NM_REGIA": "S",
+                                           "AREA_KM2": 2.0},
+         "geometry": {"type": "MultiPolygon", "coordinates": [[[[10, 0], [11, 0], [11, 1], [10, 1], [10, 0]]],
+                                                              [[[12, 0], [13, 0], [13, 1], [12, 1], [12, 0]]]]}},
+        {"type": "Feature", "properties": {"CD_MUN": "3500001", "NM_MUN": "C", "SIGLA_UF": "SP", "NM_REGIA": "SE",
+                                           "AREA_KM2": 3.0},
+         "geometry": {"type": "Point", "coordinates": [5, 5]}},
+    ]
+    path = os.path.join(scratch_dir, "limites.jsonl")
+    with open(path, "w") as f:
+        f.write("\n".join(json.dumps(x) for x in feats) + "\n")
+    b = read_geojson_boundaries(spark, path)
+    rows = {r["CD_MUN"]: r for r in b.collect()}
+    assert len(rows["5100001"]["geometry"][0]) == 2 and len(rows["4100001"]["geometry"]) == 2
+    assert rows["3500001"]["geometry"] is None
+    pts = spark.createDataFrame([(0.5, 0.5), (2.0, 2.0), (12.5, 0.5)], "longitude double, latitude double")
+    hits = {(r["longitude"], r["latitude"]): r["CD_MUN"]
+            for r in point_in_polygon(pts, b.select("CD_MUN", "geometry")).collect()}
+    assert hits == {(0.5, 0.5): "5100001", (2.0, 2.0): None, (12.5, 0.5): "4100001"}
+    assert read_geojson_boundaries(spark, path, ufs=["PR"]).count() == 1
