@@ -157,3 +157,17 @@ def test_geojson_boundaries_feed_point_in_polygon(spark, scratch_dir):
             for r in point_in_polygon(pts, b.select("CD_MUN", "geometry")).collect()}
     assert hits == {(0.5, 0.5): "5100001", (2.0, 2.0): None, (12.5, 0.5): "4100001"}
     assert read_geojson_boundaries(spark, path, ufs=["PR"]).count() == 1
+
+
+def test_csv_layer_and_roundtrip_check(spark, scratch_dir):
+    import pytest
+
+    from agrolens.sources.sinks import verify_roundtrip
+
+    df = spark.createDataFrame([(2019, "soja", 1.5), (2020, "cana", None)], "ano int, cultura string, v double")
+    path = write_layer(df, scratch_dir, "curated", "tabela", fmt="csv", sort_by=["ano"])
+    back = spark.read.option("header", "true").csv(path)
+    assert back.columns == ["ano", "cultura", "v"] and back.count() == 2
+    verify_roundtrip(df, spark.read.schema(df.schema).option("header", "true").csv(path), "ano", "cultura")
+    with pytest.raises(ValueError):
+        verify_roundtrip(df, df.where("ano = 2019"), "ano", "cultura")
