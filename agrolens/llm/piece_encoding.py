@@ -8,9 +8,10 @@ merges leave smaller pieces of the same text, so decoding restores it exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
-from operator import add
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -18,49 +19,140 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolens.llm.pieces import KEPT_CHUNKS, Vocabulary, chunks_of, default_model, load_vocabulary
+from agrolens.llm.pieces import Vocabulary, default_model, load_vocabulary, with_known_chunks
 from agrolens.sources.tables import read_table
 
-_MASK = (1 << 64) - 1
-
-
-def encode_chunk(chunk: str, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0) -> tuple[int, ...]:
-    """Piece ids of one chunk.  Of merges with equal scores the leftmost comes first."""
-    scores, size = vocabulary.scores, len(chunk)
-    begins = list(range(size))  # begin of the piece that ends before position i + 1, where one ends
-    ends = list(range(1, size + 1))  # end of the piece that begins at i; 0 where none begins
-    pairs = map(scores.get, map(add, chunk, chunk[1:]))
-    agenda = [(-score, i, i + 1, i + 2) for i, score in enumerate(pairs) if score is not None]
-    heapify(agenda)
-    limit = int(dropout * (1 << 32))
-    word = xxhash.xxh64_intdigest(chunk, key) if limit else 0
-    while agenda:
-        _, begin, middle, end = heappop(agenda)
-        if ends[begin] != middle or ends[middle] != end:
-            continue
-        if limit:
-            draw = (word ^ (begin << 32 | end)) * 0x9E3779B97F4A7C15 & _MASK
-            draw = (draw ^ draw >> 29) * 0xBF58476D1CE4E5B9 & _MASK
-            if draw >> 32 < limit:
+# Longer chunks are merged one at a time.
+_SHORT = 24
+_NEVER = np.inf
+# Rows merged together; so many stay in a processor's cache.
+_ROWS = 2048
+
+
+def _is_skipped(word, begin, end, limit: int):
+    """The keyed draw for merging the characters from ``begin`` to ``end``, for arrays of unsigned numbers."""
+    draw = (word ^ (begin << np.uint64(32) | end)) * np.uint64(0x9E3779B97F4A7C15)
+    draw = (draw ^ draw >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return draw >> np.uint64(32) < np.uint64(limit)
+
+
+class MergeAgenda:
+    """Encodes many distinct chunks at once.
+
+    Every chunk is a row of symbols with the cost of merging each symbol with the next.  In each step every
+    row makes its cheapest merge, the leftmost of equals, and rows without one are finished.  A
+    merge that the keyed hash skips has no cost that could ever be the lowest.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0):
+        self.vocabulary, self.limit, self.key = vocabulary, int(dropout * (1 << 32)), key
+        symbols = dict(vocabulary.ids)
+        for char in {c for piece in vocabulary.ids for c in piece}:
+            symbols.setdefault(char, len(vocabulary.raw) + len(symbols))
+        self.names = {i: s for s, i in symbols.items()}
+        self.base = max(self.names, default=0) + 1
+        self.chars = np.full(0x110000, -1, np.int64)
+        merges = {}
+        for piece, i in symbols.items():
+            if len(piece) == 1:
+                self.chars[ord(piece)] = i
+            for cut in range(1, len(piece)):
+                if (left := symbols.get(piece[:cut])) is not None and (right := symbols.get(piece[cut:])) is not None:
+                    merges[left * self.base + right] = (i, -vocabulary.scores[piece])
+        self.pairs = np.array(sorted(merges) or [-1], np.int64)
+        self.merged = np.array([merges.get(p, (-1, 0))[0] for p in self.pairs.tolist()], np.int64)
+        self.costs = np.array([merges.get(p, (-1, 0))[1] for p in self.pairs.tolist()], np.float64)
+
+    def _cost(self, left, right, begin, end, word):
+        """Cost of merging two symbols, and the symbol they make."""
+        pair = np.where((left < 0) | (right < 0), -2, left * self.base + right)
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        possible = self.pairs[at] == pair
+        if self.limit:
+            possible &= ~_is_skipped(word, begin.astype(np.uint64), end.astype(np.uint64), self.limit)
+        return np.where(possible, self.costs[at], _NEVER), self.merged[at]
+
+    def _merge(self, symbols: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Symbols that remain in each row, with -2 behind the last; ``symbols`` has two spare columns of -2."""
+        result, row = np.full_like(symbols, -2), np.arange(len(symbols))
+        begins = np.broadcast_to(np.arange(symbols.shape[1]), symbols.shape).copy()
+        costs, made = np.full(symbols.shape, _NEVER), np.full(symbols.shape, -1)
+        costs[:, :-2], made[:, :-2] = self._cost(
+            symbols[:, :-2], symbols[:, 1:-1], begins[:, :-2], begins[:, 2:], words[:, None])
+        columns = np.arange(symbols.shape[1])
+        while len(row):
+            at = costs.argmin(axis=1)
+            open_ = costs[np.arange(len(row)), at] < _NEVER
+            result[row[~open_]] = symbols[~open_]
+            row, at, words = row[open_], at[open_], words[open_]
+            symbols, begins, costs, made = symbols[open_], begins[open_], costs[open_], made[open_]
+            each = np.arange(len(row))
+            new = made[each, at]
+            # The symbol behind the merge goes, and what follows it moves up.
+            source = np.minimum(columns + (columns > at[:, None]), len(columns) - 1)
+            symbols, begins, costs, made = (np.take_along_axis(a, source, 1) for a in (symbols, begins, costs, made))
+            symbols[each, at] = new
+            for left in (at - 1, at):
+                some = each[left >= 0]
+                k = left[left >= 0]
+                costs[some, k], made[some, k] = self._cost(
+                    symbols[some, k], symbols[some, k + 1], begins[some, k], begins[some, k + 2], words[some])
+        return result
+
+    def encode_long(self, chunk: str) -> list[str]:
+        """The pieces of one chunk of any length, by a heap."""
+        scores, size = self.vocabulary.scores, len(chunk)
+        begins, ends = list(range(size)), list(range(1, size + 1))  # of the piece that ends or begins at a place
+        word = np.uint64(xxhash.xxh64_intdigest(chunk.encode("utf-8", "surrogatepass"), self.key))
+        agenda: list[tuple[float, int, int, int]] = []
+
+        def offer(begin, middle, end):
+            score = scores.get(chunk[begin:end])
+            if score is not None and not (self.limit and _is_skipped(word, np.uint64(begin), np.uint64(end), self.limit)):
+                heappush(agenda, (-score, begin, middle, end))
+
+        with np.errstate(over="ignore"):
+            for i in range(size - 1):
+                offer(i, i + 1, i + 2)
+            while agenda:
+                _, begin, middle, end = heappop(agenda)
+                if ends[begin] != middle or ends[middle] != end:
+                    continue
+                ends[begin], ends[middle], begins[end - 1] = end, 0, begin
+                if begin:
+                    offer(begins[begin - 1], begin, end)
+                if end < size:
+                    offer(begin, end, ends[end])
+        pieces, at = [], 0
+        while at < size:
+            pieces.append(chunk[at:ends[at]])
+            at = ends[at]
+        return pieces
+
+    def _ids(self, pieces: list[str]) -> tuple[int, ...]:
+        """Ids of pieces; a character that is none is spelt in bytes."""
+        ids, spelt = self.vocabulary.ids, self.vocabulary.byte_ids
+        return tuple(i for p in pieces for i in ((ids[p],) if p in ids else [spelt[b] for b in p.encode("utf-8", "surrogatepass")]))
+
+    def encode(self, chunks: Iterable[str]) -> dict[str, tuple[int, ...]]:
+        found, groups = {}, defaultdict(list)
+        for chunk in chunks:
+            groups[min(len(chunk) + 3 & ~3, _SHORT + 4)].append(chunk)
+        for width, members in groups.items():
+            if width > _SHORT:
+                found.update((c, self._ids(self.encode_long(c))) for c in members)
                 continue
-        ends[begin], ends[middle], begins[end - 1] = end, 0, begin
-        if begin:
-            before = begins[begin - 1]
-            if (score := scores.get(chunk[before:end])) is not None:
-                heappush(agenda, (-score, before, begin, end))
-        if end < size:
-            after = ends[end]
-            if (score := scores.get(chunk[begin:after])) is not None:
-                heappush(agenda, (-score, begin, end, after))
-    found, at = [], 0
-    while at < size:
-        piece = chunk[at:ends[at]]
-        if piece in vocabulary.ids:
-            found.append(vocabulary.ids[piece])
-        else:
-            found.extend(vocabulary.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass"))
-        at = ends[at]
-    return tuple(found)
+            codes = np.frombuffer("".join(c.ljust(width + 2, "\0") for c in members).encode("utf-32-le", "surrogatepass"), np.uint32)
+            symbols = self.chars[codes].reshape(-1, width + 2)
+            lengths = np.fromiter(map(len, members), np.int64, len(members))
+            symbols[np.arange(width + 2) >= lengths[:, None]] = -2
+            words = np.array([xxhash.xxh64_intdigest(c.encode("utf-8", "surrogatepass"), self.key) for c in members], np.uint64)
+            blocks = range(0, len(words), _ROWS)
+            merged = np.concatenate([self._merge(symbols[i:i + _ROWS], words[i:i + _ROWS]) for i in blocks])
+            plain = ((merged != -1) & (merged < len(self.vocabulary.raw))).all(axis=1)
+            for chunk, row, n, simple in zip(members, merged.tolist(), (merged != -2).sum(axis=1).tolist(), plain.tolist(), strict=True):
+                found[chunk] = tuple(row[:n]) if simple else self._ids(self.encode_long(chunk))
+        return found
 
 
 def encode(text: Column, vocabulary: Vocabulary, variant: Column | None = None, dropout: float = 0.1, seed: int = 0,
@@ -68,23 +160,20 @@ def encode(text: Column, vocabulary: Vocabulary, variant: Column | None = None,
     """Piece ids of each text; none for null and empty texts.
 
     ``variant`` is a number (null counts as 0): texts that differ in it modulo ``variants`` get their merges
-    skipped in other places.  Work is saved where texts close together have the same variant.
+    skipped in other places.  Words are looked up while the variant stays the same, so neighbouring texts should share it.
     """
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[int, dict[str, tuple[int, ...]]] = {n: {} for n in range(variants)}
+        agendas = [MergeAgenda(vocabulary, dropout, seed * variants + n) for n in range(variants)]
+        known: dict[str, tuple[int, ...]] = {}
+        last = -1
         for texts, numbers in batches:
             rows = []
-            for text, number in zip(texts, numbers, strict=True):
-                seen, ids = known[number], []
-                for chunk in chunks_of(text or ""):
-                    pieces = seen.get(chunk)
-                    if pieces is None:
-                        if sum(map(len, known.values())) >= KEPT_CHUNKS:
-                            for kept in known.values():
-                                kept.clear()
-                        pieces = seen[chunk] = encode_chunk(chunk, vocabulary, dropout, seed * variants + number)
-                    ids += pieces
-                rows.append(np.array(ids, np.int32))
+            for number, run_of in groupby(zip(numbers, texts, strict=True), lambda pair: pair[0]):
+                if number != last:
+                    known.clear()
+                    last = number
+                for chunks in with_known_chunks((text for _, text in run_of), known, agendas[number].encode):
+                    rows.append(np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.int32))
             yield pd.Series(rows, dtype=object)
 
     run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
@@ -101,7 +190,7 @@ def decode_ids(ids, vocabulary: Vocabulary) -> str:
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """Texts of piece ids; null and empty arrays give an empty text."""
     def run(arrays: pd.Series) -> pd.Series:
-        return pd.Series([decode_ids(() if a is None else a, vocabulary) for a in arrays], dtype=object)
+        return pd.Series([decode_ids(() if a is None else a.tolist(), vocabulary) for a in arrays], dtype=object)
 
     return F.pandas_udf(run, "string")(ids)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import sentencepiece
@@ -11,7 +12,9 @@ import sentencepiece
 # Text is handled in chunks: spaces with the word behind them, or one line end.  No piece spans two chunks.
 CHUNKS = re.compile(" *[^ \n]+| +|\n")
 # A chunk seen before is looked up; so many are kept before the store is emptied.
-KEPT_CHUNKS = 800_000
+KEPT_CHUNKS = 300_000
+# Characters of text whose chunks are looked at together.
+_GATHERED = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -55,3 +58,26 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 def chunks_of(text: str) -> list[str]:
     """The chunks of a text behind the space that SentencePiece puts before it; none for an empty text."""
     return CHUNKS.findall(" " + text) if text else []
+
+
+def with_known_chunks(texts: Iterable[str | None], known: dict, learn: Callable[[set[str]], dict]) -> Iterator[list[str]]:
+    """The chunks of each text, given out once ``known`` has an entry for all of them.
+
+    ``learn`` makes the entries for many new chunks at a time.
+    """
+    def ready():
+        new = set().union(*held).difference(known)
+        if len(known) + len(new) > KEPT_CHUNKS:
+            known.clear()
+            new = set().union(*held)
+        known.update(learn(new))
+        return held
+
+    held, size = [], 0
+    for text in texts:
+        held.append(chunks_of(text or ""))
+        size += len(text or "")
+        if size >= _GATHERED:
+            yield from ready()
+            held, size = [], 0
+    yield from ready()

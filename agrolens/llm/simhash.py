@@ -143,6 +143,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with only the document of the smallest doc_id of each near-duplicate group, once.
+
+    Rows without a doc_id cannot be told apart and stay.
+    """
+    found = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
+    first = found.where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+
+
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, source_dir, "documents"))

@@ -15,12 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolens.llm.pieces import KEPT_CHUNKS, Vocabulary, chunks_of, default_model, load_vocabulary
+from agrolens.llm.pieces import Vocabulary, default_model, load_vocabulary, with_known_chunks
 from agrolens.sources.tables import read_table
 
-# Characters of text whose chunks are looked at together.
-_GATHERED = 4_000_000
-
 
 def unigram_scores(vocabulary: Vocabulary) -> dict[str, float]:
     """Log-probabilities of the pieces.
@@ -69,20 +66,9 @@ def token_count(text: Column, scores: dict[str, float]) -> Column:
     """Tokens of each text; 0 for null and empty texts."""
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, int] = {}
-        for batch in batches:
-            totals: list[int] = []
-            held, size = [], 0
-            for number, text in enumerate(batch, 1):
-                held.append(chunks_of(text or ""))
-                size += len(text or "")
-                if size >= _GATHERED or number == len(batch):
-                    new = set().union(*held).difference(known)
-                    if len(known) + len(new) > KEPT_CHUNKS:
-                        known, new = {}, set().union(*held)
-                    known.update(count_tokens(new, scores))
-                    totals += [sum(map(known.__getitem__, chunks)) for chunks in held]
-                    held, size = [], 0
-            yield pd.Series(totals, dtype="int64")
+        for texts in batches:
+            found = with_known_chunks(texts, known, lambda new: count_tokens(new, scores))
+            yield pd.Series([sum(map(known.__getitem__, chunks)) for chunks in found], dtype="int64")
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(run, "long")(text)
