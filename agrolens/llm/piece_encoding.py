@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 from heapq import heappop, heappush
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -44,13 +45,12 @@ class MergeAgenda:
     merge that the keyed hash skips has no cost that could ever be the lowest.
     """
 
-    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0, key: int = 0):
-        self.vocabulary, self.limit, self.key = vocabulary, int(dropout * (1 << 32)), key
+    def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
+        self.vocabulary, self.limit, self.key = vocabulary, int(dropout * (1 << 32)), 0
         symbols = dict(vocabulary.ids)
         for char in {c for piece in vocabulary.ids for c in piece}:
             symbols.setdefault(char, len(vocabulary.raw) + len(symbols))
-        self.names = {i: s for s, i in symbols.items()}
-        self.base = max(self.names, default=0) + 1
+        self.base = max(symbols.values(), default=0) + 1
         self.chars = np.full(0x110000, -1, np.int64)
         merges = {}
         for piece, i in symbols.items():
@@ -129,12 +129,15 @@ class MergeAgenda:
             at = ends[at]
         return pieces
 
-    def _ids(self, pieces: list[str]) -> tuple[int, ...]:
+    def _ids(self, pieces: list[str]) -> bytes:
         """Ids of pieces; a character that is none is spelt in bytes."""
         ids, spelt = self.vocabulary.ids, self.vocabulary.byte_ids
-        return tuple(i for p in pieces for i in ((ids[p],) if p in ids else [spelt[b] for b in p.encode("utf-8", "surrogatepass")]))
+        own = [i for p in pieces for i in ((ids[p],) if p in ids else [spelt[b] for b in p.encode("utf-8", "surrogatepass")])]
+        return np.array(own, np.int32).tobytes()
 
-    def encode(self, chunks: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode(self, chunks: Iterable[str], key: int = 0) -> dict[str, bytes]:
+        """The piece ids of each chunk as 32-bit numbers in bytes, which are small to keep and quick to join."""
+        self.key = key
         found, groups = {}, defaultdict(list)
         for chunk in chunks:
             groups[min(len(chunk) + 3 & ~3, _SHORT + 4)].append(chunk)
@@ -150,21 +153,23 @@ class MergeAgenda:
             blocks = range(0, len(words), _ROWS)
             merged = np.concatenate([self._merge(symbols[i:i + _ROWS], words[i:i + _ROWS]) for i in blocks])
             plain = ((merged != -1) & (merged < len(self.vocabulary.raw))).all(axis=1)
-            for chunk, row, n, simple in zip(members, merged.tolist(), (merged != -2).sum(axis=1).tolist(), plain.tolist(), strict=True):
-                found[chunk] = tuple(row[:n]) if simple else self._ids(self.encode_long(chunk))
+            kept = merged != -2
+            ids, ends = merged[kept].astype(np.int32).tobytes(), (4 * np.cumsum(kept.sum(axis=1))).tolist()
+            for chunk, begin, end, simple in zip(members, [0, *ends], ends, plain.tolist(), strict=False):
+                found[chunk] = ids[begin:end] if simple else self._ids(self.encode_long(chunk))
         return found
 
 
 def encode(text: Column, vocabulary: Vocabulary, variant: Column | None = None, dropout: float = 0.1, seed: int = 0,
            variants: int = 4) -> Column:
-    """Piece ids of each text; none for null and empty texts.
+    """Struct of ``piece_ids`` (none for null and empty texts) and ``restored``, whether decoding gives the text back.
 
     ``variant`` is a number (null counts as 0): texts that differ in it modulo ``variants`` get their merges
     skipped in other places.  Words are looked up while the variant stays the same, so neighbouring texts should share it.
     """
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        agendas = [MergeAgenda(vocabulary, dropout, seed * variants + n) for n in range(variants)]
-        known: dict[str, tuple[int, ...]] = {}
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        agenda = MergeAgenda(vocabulary, dropout)
+        known: dict[str, bytes] = {}
         last = -1
         for texts, numbers in batches:
             rows = []
@@ -172,16 +177,18 @@ def encode(text: Column, vocabulary: Vocabulary, variant: Column | None = None,
                 if number != last:
                     known.clear()
                     last = number
-                for chunks in with_known_chunks((text for _, text in run_of), known, agendas[number].encode):
-                    rows.append(np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.int32))
-            yield pd.Series(rows, dtype=object)
+                learn = partial(agenda.encode, key=seed * variants + number)
+                for chunks in with_known_chunks((text for _, text in run_of), known, learn):
+                    rows.append(np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32))
+            restored = [decode_ids(ids.tolist(), vocabulary) == (text or "") for ids, text in zip(rows, texts, strict=True)]
+            yield pd.DataFrame({"piece_ids": pd.Series(rows, dtype=object), "restored": restored})
 
-    run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
+    run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.DataFrame]}
     number = F.lit(0) if variant is None else F.pmod(F.coalesce(variant, F.lit(0)), F.lit(variants)).cast("int")
-    return F.pandas_udf(run, "array<int>")(text, number)
+    return F.pandas_udf(run, "piece_ids array<int>, restored boolean")(text, number)
 
 
-def decode_ids(ids, vocabulary: Vocabulary) -> str:
+def decode_ids(ids: Iterable[int], vocabulary: Vocabulary) -> str:
     """The text behind piece ids, without the space put before it."""
     joined = b"".join(map(vocabulary.raw.__getitem__, ids))
     return joined.decode("utf-8", "replace").removeprefix(" ")
@@ -200,11 +207,9 @@ def encoded_documents(docs: DataFrame, model_file: str | None = None, seed: int
 
     The variant changes every 4,096 ids.
     """
-    vocabulary = load_vocabulary(model_file or default_model())
-    variant = F.expr("doc_id div 4096")
-    coded = docs.select("doc_id", "text", encode(F.col("text"), vocabulary, variant, seed=seed).alias("piece_ids"))
-    return coded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"),
-                        (decode(F.col("piece_ids"), vocabulary) == F.coalesce("text", F.lit(""))).alias("restored"))
+    coded = encode(F.col("text"), load_vocabulary(model_file or default_model()), F.expr("doc_id div 4096"), seed=seed)
+    return docs.select("doc_id", coded.alias("coded")).select(
+        "doc_id", "coded.piece_ids", F.size("coded.piece_ids").cast("long").alias("n_pieces"), "coded.restored")
 
 
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
