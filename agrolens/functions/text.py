@@ -6,6 +6,7 @@ per row, so these expressions stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -127,34 +128,35 @@ def region_from_code(c) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str, tuple]:
-    """Latin characters folded by NFKD with combining marks dropped.
+def _fold_table() -> tuple[str, str, dict[str, str]]:
+    """Every character that NFKD and the removal of combining marks changes.
 
-    Built from ``unicodedata`` for U+00A0..U+024F: one-to-one folds go to a
-    ``translate`` table, the few that expand to several letters to replaces.
+    Folds to one character form a ``translate`` table; the rest, such as ligatures, are listed with what
+    they become.  Hangul syllables and characters that fold to nothing are left out.
     """
-    src, dst, multi = [], [], []
-    for cp in range(0xA0, 0x250):
+    src, dst, multi = [], [], {}
+    for cp in range(0xA0, sys.maxunicode + 1):
+        if 0xAC00 <= cp <= 0xDFFF:
+            continue
         ch = chr(cp)
         base = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
-        if base == ch:
-            continue
-        if len(base) == 1:
+        if len(base) == 1 and base != ch:
             src.append(ch)
             dst.append(base)
         elif len(base) > 1:
-            multi.append((ch, base))
-    return "".join(src), "".join(dst), tuple(multi)
+            multi[ch] = base
+    return "".join(src), "".join(dst), multi
 
 
 def fold_accents(c) -> Column:
-    """NFKD-style accent folding for Latin text, with combining marks removed."""
+    """Text after NFKD with combining marks removed."""
     src, dst, multi = _fold_table()
-    out = _col(c)
-    for ch, base in multi:
-        out = F.replace(out, F.lit(ch), F.lit(base))
-    out = F.translate(out, src, dst)
-    return F.regexp_replace(out, r"\p{M}+", "")
+    text = _col(c)
+    longer = F.create_map(*[F.lit(x) for pair in multi.items() for x in pair])
+    spelt = F.array_join(F.transform(F.split(text, ""), lambda ch: F.coalesce(F.try_element_at(longer, ch), ch)), "")
+    # Few texts hold such characters, so only those are taken apart.
+    text = F.when(text.rlike("[" + "".join(multi) + "]"), spelt).otherwise(text)
+    return F.regexp_replace(F.translate(text, src, dst), r"\p{M}+", "")
 
 
 def slugify(c) -> Column:

@@ -24,7 +24,7 @@ from agrolens.operators.quality import value_counts
 from agrolens.operators.ranking import top_k
 from agrolens.operators.reshape import constant_columns
 from agrolens.operators.stats import exact_quantiles, pearson_p_value, pearson_r
-from agrolens.session import work_path
+from agrolens.session import checkpoint, work_path
 from agrolens.sources.sinks import write_layer
 from agrolens.sources.tables import read_table
 
@@ -459,7 +459,7 @@ def emission_intensity(spark: SparkSession, source_dir: str, band: float = 0.05)
     j = em.join(prod, ["codigo_ibge", "ano"], "inner")
     j = j.withColumn("intensidade_t_t", F.when(F.col("quantidade_produzida_t") != 0,
                                                F.col("emissao_t") / F.col("quantidade_produzida_t")))
-    j = j.checkpoint(eager=True)
+    j = checkpoint(j)
     med = exact_quantiles(j.withColumn("__all", F.lit(1)), ["__all"], "intensidade_t_t", {"mediana": 0.5}) \
         .select("mediana")
     # A single-row median is attached to every row.

@@ -11,6 +11,8 @@ type becomes NULL.
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from agrolens.functions.text import SCOPE_UFS, region_from_uf, strip_ws
 from agrolens.operators.geo import bounding_box, has_area, idw
 from agrolens.operators.stats import exact_quantiles
 from agrolens.plans import crops, emissions, soil, weather
-from agrolens.session import checkpoint_dir, work_path
+from agrolens.session import checkpoint, work_path
 from agrolens.sources.sinks import write_layer
 from agrolens.sources.tables import read_table
 
@@ -169,9 +171,8 @@ def environment_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     lc = land_cover_table(spark, source_dir)
     s = soil.curated_soil(spark, source_dir).select(F.col("codigo_ibge").cast("long").alias("codigo_ibge"), "ano",
                                                     "carbono_solo_t_ha")
-    checkpoint_dir(spark)
     # Municipality-year grain, used for the terciles and for the classes: materialise once.
-    j = lc.join(s, ["codigo_ibge", "ano"], "left").checkpoint(eager=True)
+    j = checkpoint(lc.join(s, ["codigo_ibge", "ano"], "left"))
     q = exact_quantiles(j, ["ano"], "carbono_solo_t_ha", {"q1": 1.0 / 3.0, "q2": 2.0 / 3.0}).drop("n")
     # One row per year: a small side.
     j = j.join(F.broadcast(q), "ano", "left")
@@ -220,10 +221,9 @@ def climate_long(spark: SparkSession, source_dir: str, ufs=SCOPE_UFS) -> DataFra
     obs = values.join(located.where(F.col("codigo_ibge").isNotNull()), ["codigo_wmo", "ano"]) \
         .groupBy("codigo_ibge", "ano", "variavel").agg(F.avg("valor").alias("obs"),
                                                         F.count(F.lit(1)).alias("n_obs"))
-    checkpoint_dir(spark)
     # The dimension is bounded by the number of municipalities and is used twice below:
     # materialise it once in the shared checkpoint folder.
-    dim = municipality_dim(spark, source_dir, ufs).checkpoint(eager=True)
+    dim = checkpoint(municipality_dim(spark, source_dir, ufs))
     targets = dim.select("codigo_ibge", F.col("latitude").cast("double").alias("latitude"),
                          F.col("longitude").cast("double").alias("longitude"))
     est = idw(targets, values, ["ano", "variavel"]).withColumnRenamed("valor", "est") \
@@ -321,8 +321,7 @@ def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     j = base.join(em, ["codigo_ibge", "ano"], "left").join(clim, ["codigo_ibge", "ano"], "left") \
         .join(cover, ["codigo_ibge", "ano"], "left")
     # Municipality-year grain, read three times below (bounds, scores, terciles): materialise once.
-    checkpoint_dir(spark)
-    j = j.checkpoint(eager=True)
+    j = checkpoint(j)
     bounds = j.groupBy("ano").agg(*[x for p in PILLARS for x in (F.min(p).alias(f"{p}__min"),
                                                                   F.max(p).alias(f"{p}__max"))])
     # One row per year: a small side.
@@ -352,16 +351,15 @@ def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- key audit and loading
 
 
-def star_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six star tables, dimension first."""
-    fact, _ = emissions.soy_emission_fact(spark, source_dir)
+def star_tables(spark: SparkSession, source_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the six star tables, dimension first."""
     return {
-        "dim_municipio": municipality_dim(spark, source_dir),
-        "fato_soja": soy_fact_table(spark, source_dir),
-        "fato_clima": climate_fact_table(spark, source_dir),
-        "fato_cobertura": land_cover_table(spark, source_dir),
-        "fato_emissao_soja": fact,
-        "fato_emissao_estado": state_emission_fact(spark, source_dir),
+        "dim_municipio": lambda: municipality_dim(spark, source_dir),
+        "fato_soja": lambda: soy_fact_table(spark, source_dir),
+        "fato_clima": lambda: climate_fact_table(spark, source_dir),
+        "fato_cobertura": lambda: land_cover_table(spark, source_dir),
+        "fato_emissao_soja": lambda: emissions.soy_emission_fact(spark, source_dir)[0],
+        "fato_emissao_estado": lambda: state_emission_fact(spark, source_dir),
     }
 
 
@@ -401,9 +399,8 @@ def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
 def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicate or null primary keys and orphan foreign keys per star table."""
     fact, _ = emissions.soy_emission_fact(spark, source_dir)
-    checkpoint_dir(spark)
     # The dimension is read once per fact for the orphan check: materialise it once.
-    dim = municipality_dim(spark, source_dir).checkpoint(eager=True)
+    dim = checkpoint(municipality_dim(spark, source_dir))
     return key_audit({
         "dim_municipio": dim,
         "fato_soja": soy_fact_table(spark, source_dir),
@@ -412,23 +409,24 @@ def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     })
 
 
-def load_star(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write each table (dimension first); a failure does not stop the rest.
+def load_star(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], target: str) -> DataFrame:
+    """Build and write each table (dimension first); a missing input or a failure does not stop the rest.
 
-    Each table is computed once: it is written, then counted from the written
-    files (a metadata-cheap Parquet count).  Returns one status row per table:
+    Every load writes to a folder of its own, ``<target>/<table>/carga=<id>``, so earlier tables stay as
+    they are.  Each table is computed once and counted from the written files.  Returns one status row per table:
     tabela, status ('carregada', 'vazia' or 'erro'), linhas, caminho, erro.
     """
     statuses = []
-    for name, df in tables.items():
-        path = f"{target.rstrip('/')}/{name}"
+    load = uuid.uuid4().hex
+    for name, build in tables.items():
+        path = f"{target.rstrip('/')}/{name}/carga={load}"
         try:
-            df.write.mode("overwrite").parquet(path)
+            build().write.parquet(path)
             n = spark.read.parquet(path).count()
             statuses.append((name, "carregada" if n else "vazia", n, path, None))
         except Exception as exc:  # a failing table is reported and the load goes on
             log.exception("loading %s failed", name)
-            statuses.append((name, "erro", 0, None, f"{type(exc).__name__}: {exc}"[:500]))
+            statuses.append((name, "erro", 0, None, f"{type(exc).__name__}: {exc}"))
     schema = "tabela string, status string, linhas bigint, caminho string, erro string"
     return spark.createDataFrame(statuses, schema)
 

@@ -387,7 +387,7 @@ def daily_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
     prof = profile_columns(d, d.columns, {"nulos": nulls, "nao_captados": uncaptured,
                                           "__n": lambda c: F.count(F.lit(1))})
-    return prof.select("coluna", "nulos", (F.lit(100.0) * F.col("nulos") / F.col("__n")).alias("pct_nulos"),
+    return prof.select("coluna", "nulos", F.when(F.col("__n") > 0, F.lit(100.0) * F.col("nulos") / F.col("__n")).alias("pct_nulos"),
                        "nao_captados")
 
 

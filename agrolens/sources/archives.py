@@ -18,6 +18,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,6 +55,21 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["caminho", "pasta_ano", "zip_valido", "membro", "tamanho_bytes"])
 
 
+def _lines(archive: zipfile.ZipFile, member: str, encoding: str) -> list[str | None]:
+    """A member's lines; a damaged member is one null line."""
+    try:
+        text = archive.read(member).decode(encoding, errors="replace")
+    except (zipfile.BadZipFile, zlib.error, EOFError):
+        return [None]
+    lines = text.replace("\r\n", "\n").split("\n")
+    return lines[:-1] if lines[-1] == "" else lines
+
+
+def _numbers(lines: list[str | None]) -> range:
+    """Line numbers from 1; the null line of a damaged member is line 0."""
+    return range(1, len(lines) + 1) if lines[0] is not None else range(1)
+
+
 def _member_lines(encoding: str):
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,11 +82,10 @@ def _member_lines(encoding: str):
                     for info in z.infolist():
                         if info.is_dir():
                             continue
-                        text = z.read(info).decode(encoding, errors="replace")
-                        lines = text.splitlines()
+                        lines = _lines(z, info.filename, encoding)
                         if lines:
                             yield pd.DataFrame({"caminho": caminho, "membro": info.filename,
-                                                "linha": range(1, len(lines) + 1), "texto": lines})
+                                                "linha": _numbers(lines), "texto": lines})
     return extract
 
 
@@ -83,10 +98,10 @@ def _member_lines_from_path(encoding: str):
         for batch in batches:
             for caminho, membro in zip(batch["caminho"], batch["membro"]):
                 with zipfile.ZipFile(_local_path(caminho)) as z:
-                    lines = z.read(membro).decode(encoding, errors="replace").splitlines()
+                    lines = _lines(z, membro, encoding)
                 if lines:
                     yield pd.DataFrame({"caminho": caminho, "membro": membro,
-                                        "linha": range(1, len(lines) + 1), "texto": lines})
+                                        "linha": _numbers(lines), "texto": lines})
     return extract
 
 
@@ -107,6 +122,8 @@ def read_zip_archives(spark: SparkSession, root: str, glob: str = "*.zip", encod
                       per_member: bool = False) -> tuple[DataFrame, DataFrame]:
     """(listing, lines) of every ZIP archive under ``root``; members are decoded with ``encoding``.
 
+    A damaged member gives one line with number 0 and null text; the others are read.
+
     ``per_member`` reads each member in its own task straight from the
     archive file (executors must be able to open the paths).
     """

@@ -84,3 +84,12 @@ def test_flags_and_regions(spark):
     assert _one(spark, ["MT", "RS", "SP", "BA", "TO", "XX", None], region_from_uf) == [
         "Centro-Oeste", "Sul", "Sudeste", "Nordeste", "Norte", None, None]
     assert _one(spark, [" CO", "N", "S", "ZZ"], region_from_code) == ["Centro-Oeste", "Norte", "Sul", "ZZ"]
+
+
+def test_slug_is_the_same_for_both_encodings_of_a_name(spark):
+    import unicodedata
+
+    names = ["Ẽxu", "Ỹpê", "São João", "ﬁm Ⅷ", "Ａraçá"]
+    pairs = [(n, unicodedata.normalize("NFD", n)) for n in names]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(slugify("a").alias("a"), slugify("b").alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows] == ["exu", "ype", "sao_joao", "fim_viii", "araca"]

@@ -13,13 +13,15 @@ def test_load_star_reports_each_table(spark, scratch_dir):
     empty = spark.range(3).where("id < 0")
     # A table whose computation fails at run time (made-up failure for the test).
     failing = spark.range(3).select(F.raise_error(F.lit("falha de teste")).alias("x"))
-    status = {r["tabela"]: r for r in star.load_star(spark, {"dim_municipio": good, "fato_soja": failing,
-                                                             "fato_clima": empty, "fato_cobertura": good},
+    status = {r["tabela"]: r for r in star.load_star(spark, {"dim_municipio": lambda: good, "fato_soja": lambda: failing,
+                                                             "fato_clima": lambda: empty, "fato_cobertura": lambda: good,
+                                                             "fato_emissao_soja": lambda: spark.read.parquet(scratch_dir + "/missing")},
                                                      scratch_dir).collect()}
     assert status["dim_municipio"]["status"] == "carregada" and status["dim_municipio"]["linhas"] == 3
     assert status["fato_soja"]["status"] == "erro" and "falha de teste" in status["fato_soja"]["erro"]
     assert status["fato_clima"]["status"] == "vazia"
     assert status["fato_cobertura"]["status"] == "carregada"
+    assert status["fato_emissao_soja"]["status"] == "erro"
 
 
 def test_strict_curation_raises_on_violations(spark, sf001, scratch_dir):
