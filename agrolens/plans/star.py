@@ -63,7 +63,7 @@ def boundary_audit(spark: SparkSession, source_dir: str) -> DataFrame:
                                              F.count_if("__null").alias("__nulls"),
                                              F.count_if("__empty").alias("__empties"))
     return per_code.groupBy("uf").agg(
-        F.sum("__n").cast("long").alias("linhas"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("linhas"),
         F.count("codigo").alias("codigos"),
         F.count_if(F.col("__n") > 1).alias("codigos_repetidos"),
         F.sum("__nulls").cast("long").alias("geometria_nula"),
@@ -381,7 +381,7 @@ def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
         for k in keys:
             null_key = null_key | F.col(k).isNull()
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.count_if(null_key).alias("__null"))
-        stats = per_key.agg(F.sum("__n").cast("long").alias("linhas"),
+        stats = per_key.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("linhas"),
                             F.coalesce(F.sum("__null"), F.lit(0)).cast("long").alias("chave_nula"),
                             F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("chave_repetida"))
         if name == "dim_municipio":
