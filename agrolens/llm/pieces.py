@@ -12,9 +12,9 @@ import sentencepiece
 # Text is handled in chunks: spaces with the word behind them, or one line end.  No piece spans two chunks.
 CHUNKS = re.compile(" *[^ \n]+| +|\n")
 # A chunk seen before is looked up; so many are kept before the store is emptied.
-KEPT_CHUNKS = 300_000
+KEPT_CHUNKS = 200_000
 # Characters of text whose chunks are looked at together.
-_GATHERED = 4_000_000
+_GATHERED = 1_000_000
 
 
 @dataclass(frozen=True)
