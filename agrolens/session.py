@@ -68,3 +68,10 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder below the checkpoint folder for one run's written outputs."""
     base = checkpoint_dir(spark)
     return posixpath.join(base, "agrolens-output", uuid.uuid4().hex, *parts)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written below the checkpoint folder as Parquet, which takes less room than a checkpoint."""
+    path = work_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
