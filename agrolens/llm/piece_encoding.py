@@ -28,6 +28,8 @@ _SHORT = 24
 _NEVER = np.inf
 # Rows merged together; so many stay in a processor's cache.
 _ROWS = 2048
+# Results leave a task once they hold so many piece ids, however many texts came in together.
+_SENT = 1 << 18
 
 
 def _is_skipped(word, begin, end, limit: int):
@@ -172,16 +174,21 @@ def encode(text: Column, vocabulary: Vocabulary, variant: Column | None = None,
         known: dict[str, bytes] = {}
         last = -1
         for texts, numbers in batches:
-            rows = []
+            rows, size, originals = [], 0, iter(texts)
             for number, run_of in groupby(zip(numbers, texts, strict=True), lambda pair: pair[0]):
                 if number != last:
                     known.clear()
                     last = number
                 learn = partial(agenda.encode, key=seed * variants + number)
                 for chunks in with_known_chunks((text for _, text in run_of), known, learn):
-                    rows.append(np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32))
-            restored = [decode_ids(ids.tolist(), vocabulary) == (text or "") for ids, text in zip(rows, texts, strict=True)]
-            yield pd.DataFrame({"piece_ids": pd.Series(rows, dtype=object), "restored": restored})
+                    ids = np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.int32)
+                    rows.append((ids, decode_ids(ids.tolist(), vocabulary) == (next(originals) or "")))
+                    size += len(ids)
+                    if size >= _SENT:
+                        yield pd.DataFrame(rows, columns=["piece_ids", "restored"])
+                        rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["piece_ids", "restored"])
 
     run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.DataFrame]}
     number = F.lit(0) if variant is None else F.pmod(F.coalesce(variant, F.lit(0)), F.lit(variants)).cast("int")

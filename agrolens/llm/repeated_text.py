@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens.llm.batches import whole_groups
-from agrolens.session import checkpoint
+from agrolens.session import stored
 from agrolens.sources.tables import read_table
 
 _BLOCK = 1 << 20
@@ -88,8 +88,7 @@ def _gathered(parts: Iterator[tuple[int, int, dict[str, np.ndarray]]]) -> Iterat
 def _shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Of all runs, sorted by rank, those that are in question.
 
-    ``settled`` runs are in an earlier document as a whole; ``open`` ones share their rank with a different run
-    of another document.
+    ``settled`` runs are in an earlier document as a whole; the others share their rank with a different run.
     """
     for rows in whole_groups(batches, "rank"):
         rank, doc = rows["rank"].to_numpy(), rows["doc"].to_numpy()
@@ -98,8 +97,8 @@ def _shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = rows[np.repeat(several, np.diff(np.r_[bounds, len(rank)]))]
         settled = shared.groupby(["rank", "run"], sort=False)["doc"].transform("min") < shared["doc"]
         runs = shared.groupby("rank", sort=False)["run"]
-        shared = shared.assign(settled=settled, open=runs.transform("min") != runs.transform("max"))
-        yield shared[shared["settled"] | shared["open"]][["doc", "body", "begin", "size", "settled", "open"]]
+        shared = shared.assign(settled=settled)[settled | (runs.transform("min") != runs.transform("max"))]
+        yield shared[["doc", "body", "begin", "size", "settled"]]
 
 
 def _windows_of(spans) -> np.ndarray:
@@ -150,12 +149,12 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = F.collect_list(F.struct("begin", "size")).alias("spans")
     runs = texts.mapInPandas(rank_runs, "rank long, run long, begin int, size int, doc long, body long")
     runs = runs.repartition("rank").sortWithinPartitions("rank")
-    shared = checkpoint(runs.mapInPandas(_shared_runs, "doc long, body long, begin int, size int, settled boolean, open boolean"))
-    unsettled = shared.where("open").groupBy("doc", "body").agg(spans)
-    windows = checkpoint(texts.join(unsettled, ["doc", "body"]).select("doc", "body", "text", "spans").mapInPandas(
+    shared = stored(runs.mapInPandas(_shared_runs, "doc long, body long, begin int, size int, settled boolean"))
+    unsettled = shared.where("NOT settled").groupBy("doc", "body").agg(spans)
+    windows = stored(texts.join(unsettled, ["doc", "body"]).select("doc", "body", "text", "spans").mapInPandas(
         rank_windows, "rank long, begin int, doc long, body long"))
-    first = windows.groupBy("rank").agg(F.min("doc").alias("first"))
-    late = windows.join(first, "rank").where("first < doc").select("doc", "body", "begin", F.lit(1).alias("size"))
+    first = F.min("doc").over(Window.partitionBy("rank"))
+    late = windows.withColumn("first", first).where("first < doc").select("doc", "body", "begin", F.lit(1).alias("size"))
     return shared.where("settled").select("doc", "body", "begin", "size").unionByName(late).groupBy("doc", "body").agg(spans)
 
 
