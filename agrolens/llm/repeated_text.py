@@ -151,8 +151,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     runs = runs.repartition("rank").sortWithinPartitions("rank")
     shared = stored(runs.mapInPandas(_shared_runs, "doc long, body long, begin int, size int, settled boolean"))
     unsettled = shared.where("NOT settled").groupBy("doc", "body").agg(spans)
-    windows = stored(texts.join(unsettled, ["doc", "body"]).select("doc", "body", "text", "spans").mapInPandas(
-        rank_windows, "rank long, begin int, doc long, body long"))
+    windows = texts.join(unsettled, ["doc", "body"]).select("doc", "body", "text", "spans").mapInPandas(
+        rank_windows, "rank long, begin int, doc long, body long")
     first = F.min("doc").over(Window.partitionBy("rank"))
     late = windows.withColumn("first", first).where("first < doc").select("doc", "body", "begin", F.lit(1).alias("size"))
     return shared.where("settled").select("doc", "body", "begin", "size").unionByName(late).groupBy("doc", "body").agg(spans)
