@@ -297,9 +297,29 @@ PILLARS = {
 }
 
 
+# Where soy grows well: nothing below, best from, best to, nothing above.
+SUITABLE_RAIN_MM = (450.0, 900.0, 1800.0, 3000.0)
+SUITABLE_TEMPERATURE_C = (10.0, 20.0, 30.0, 40.0)
+
+
+def suitability(value: Column, limits: tuple[float, float, float, float]) -> Column:
+    """1 inside the best range, falling in a straight line to 0 at the outer limits; null stays null."""
+    none_below, best_from, best_to, none_above = limits
+    rising, falling = (value - none_below) / (best_from - none_below), (none_above - value) / (none_above - best_to)
+    return F.when(value.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), rising, falling)))
+
+
+def climate_suitability(rain_mm: Column, temperature_c: Column) -> Column:
+    """Mean suitability of a year's rain and temperature, or of the one that is known."""
+    rain = suitability(rain_mm.cast("double"), SUITABLE_RAIN_MM)
+    warmth = suitability(temperature_c.cast("double"), SUITABLE_TEMPERATURE_C)
+    return F.coalesce((rain + warmth) / 2, rain, warmth)
+
+
 def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank municipality-years by a blend of yield, climate, inverted emission, soil carbon and natural cover.
 
+    The climate pillar says how well the year's rain and temperature suit soy.
     Each pillar is min-max scaled within the year (0.5 when constant); the
     emission pillar is inverted; the index is the mean of the pillars
     present, scaled to 0-100, and cut at the year's terciles into
@@ -314,7 +334,7 @@ def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("codigo_ibge", "ano").agg(F.sum(F.col("emissao_t").cast("double")).alias("emissao"))
     clim = climate_fact_table(spark, source_dir).select(
         "codigo_ibge", F.col("ano").cast("int").alias("ano"),
-        F.col("score_qualidade_climatica").cast("double").alias("clima"))
+        climate_suitability(F.col("precipitacao_anual_mm"), F.col("temperatura_media_anual_c")).alias("clima"))
     cover = land_cover_table(spark, source_dir).select(
         F.col("codigo_ibge").cast("int").alias("codigo_ibge"), "ano",
         F.col("pct_cobertura_natural").alias("cobertura_natural"))

@@ -14,8 +14,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PROBE_BYTES = 65536
-
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Trim and lower-case column names; space, hyphen and dot become '_' (accents are kept)."""
@@ -28,8 +26,7 @@ def detect_dialects(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
         .load(path)
     # Validity is decided on the whole file: one byte that is not UTF-8 anywhere makes it Latin-1.
     valid = F.coalesce(F.is_valid_utf8(F.col("content").cast("string")), F.lit(False))
-    head = F.substring(F.col("content"), 1, PROBE_BYTES)
-    first_line = F.substring_index(F.decode(head, "ISO-8859-1"), "\n", 1)
+    first_line = F.substring_index(F.decode(F.col("content"), "ISO-8859-1"), "\n", 1)
     comma = F.size(F.split(first_line, ",", -1)) > 1
     return files.select(
         F.col("path").alias("caminho"),

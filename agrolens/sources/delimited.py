@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 
 from agrolens.functions.text import parse_decimal_br, strip_bom, strip_ws
 
-PROBE_BYTES = 65536
-
 
 def _typed(df: DataFrame, schema: T.StructType, decimal: str | None, na_values: Sequence[str]) -> DataFrame:
     cols = []
@@ -70,7 +68,7 @@ def file_headers(spark: SparkSession, path: str, sep: str = ",", encoding: str =
     """One row per file under ``path``: caminho and its ordered header column names (trimmed)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", "true").load(path)
-    head = F.decode(F.substring(F.col("content"), 1, PROBE_BYTES), encoding)
+    head = F.decode(F.col("content"), encoding)
     first = strip_bom(F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", ""))
     return files.select(F.col("path").alias("caminho"),
                         F.transform(F.split(first, sep, -1), lambda c: strip_ws(F.regexp_replace(c, '^"|"$', "")))
