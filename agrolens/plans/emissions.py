@@ -378,8 +378,8 @@ def crop_emission_correlation(spark: SparkSession, source_dir: str) -> DataFrame
     return r.withColumn("posicao", rank.cast("int"))
 
 
-def soy_sector_alignment_test(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Correlation test and least-squares fit of yearly soy emissions against the farm sector and the total."""
+def soy_yearly_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly emissions of soy, the farm sector and everything, for years in which none is missing or zero."""
     e = emissions(spark, source_dir).where((F.col("arquivo") == AR6_FILE) & (F.col("gas") == GAS_AR6)).distinct()
     e = e.withColumn("__soy", is_soy()).withColumn("__farm", F.col("setor_de_emissao") == FARM_SECTOR)
     long = to_long(e, ["__soy", "__farm"], ALL_YEARS)
@@ -391,7 +391,23 @@ def soy_sector_alignment_test(spark: SparkSession, source_dir: str) -> DataFrame
     ok = F.lit(True)
     for c in ("soja", "setor", "total"):
         ok = ok & F.col(c).isNotNull() & (F.col(c) != 0)
-    yearly = yearly.where(ok)
+    return yearly.where(ok)
+
+
+def soy_emission_fitted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitted values and residuals of the lines of the farm sector's and all emissions over those of soy."""
+    series = soy_yearly_series(spark, source_dir).select("ano", F.col("soja").alias("soja_t"), "setor", "total") \
+        .unpivot(["ano", "soja_t"], ["setor", "total"], "y", "y_t")
+    x, y = F.col("soja_t"), F.col("y_t")
+    # One row per year: a window over all years of a series is cheap.
+    years = Window.partitionBy("y")
+    fitted = F.regr_intercept(y, x).over(years) + F.regr_slope(y, x).over(years) * x
+    return series.withColumn("ajustado_t", fitted).select("y", "ano", "soja_t", "y_t", "ajustado_t", (y - F.col("ajustado_t")).alias("residuo_t"))
+
+
+def soy_sector_alignment_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation test and least-squares fit of yearly soy emissions against the farm sector and the total."""
+    yearly = soy_yearly_series(spark, source_dir)
     pairs = yearly.select(F.explode(F.array(
         F.struct(F.lit("setor").alias("x"), F.lit("soja").alias("y"), F.col("setor").alias("vx"),
                  F.col("soja").alias("vy")),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from agrolens.functions.text import classify_change, region_from_code, strip_ws
 from agrolens.operators.quality import count_rules, null_profile
 from agrolens.operators.ranking import top_k
+from agrolens.operators.stats import describe_long
 from agrolens.session import work_path
 from agrolens.sources.sinks import verify_roundtrip, write_layer
 from agrolens.sources.tables import read_table
@@ -190,6 +191,17 @@ def soil_regional_change(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def soil_carbon_describe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statistics and exact percentiles of the carbon stock and of its 2019 -> 2024 change; n is 0 without values."""
+    change = soil_carbon_change(spark, source_dir).select("variacao_t_ha", "variacao_pct")
+    stock = curated_soil(spark, source_dir).select(F.lit("carbono_solo_t_ha").alias("medida"), F.col("carbono_solo_t_ha").alias("valor"))
+    # One null per measure keeps the row of a measure without values.
+    names = F.array(*map(F.lit, ["carbono_solo_t_ha", *change.columns]))
+    empty = spark.range(1).select(F.explode(names).alias("medida"), F.lit(None).cast("double").alias("valor"))
+    values = stock.unionByName(change.unpivot([], change.columns, "medida", "valor")).unionByName(empty)
+    return describe_long(values, ["medida"], "valor", {f"p{p}": p / 100 for p in (10, 25, 50, 75, 90, 95, 99)})
+
+
 def largest_carbon_losses(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The k largest soil carbon losses and the k largest gains from 2019 to 2024."""
     ch = soil_change(soil_municipalities(read_table(spark, source_dir, SOIL_TABLE))) \

@@ -297,23 +297,32 @@ PILLARS = {
 }
 
 
-# Where soy grows well: nothing below, best from, best to, nothing above.
-SUITABLE_RAIN_MM = (450.0, 900.0, 1800.0, 3000.0)
-SUITABLE_TEMPERATURE_C = (10.0, 20.0, 30.0, 40.0)
+# Where soy grows well, from and to, and how far outside the suitability reaches 0.
+SUITABLE_RAIN_MM = (1000.0, 2000.0, 500.0)
+SUITABLE_TEMPERATURE_C = (20.0, 30.0, 5.0)
 
 
-def suitability(value: Column, limits: tuple[float, float, float, float]) -> Column:
-    """1 inside the best range, falling in a straight line to 0 at the outer limits; null stays null."""
-    none_below, best_from, best_to, none_above = limits
-    rising, falling = (value - none_below) / (best_from - none_below), (none_above - value) / (none_above - best_to)
-    return F.when(value.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), rising, falling)))
+def suitability(value: Column, limits: tuple[float, float, float]) -> Column:
+    """100 inside the range, falling in a straight line to 0 one margin outside it; null stays null."""
+    low, high, margin = limits
+    value = value.cast("double")
+    outside = F.greatest(low - value, value - high, F.lit(0.0))
+    return F.when(value.isNotNull(), F.greatest(F.lit(0.0), 100.0 * (1.0 - outside / margin)))
 
 
-def climate_suitability(rain_mm: Column, temperature_c: Column) -> Column:
-    """Mean suitability of a year's rain and temperature, or of the one that is known."""
-    rain = suitability(rain_mm.cast("double"), SUITABLE_RAIN_MM)
-    warmth = suitability(temperature_c.cast("double"), SUITABLE_TEMPERATURE_C)
-    return F.coalesce((rain + warmth) / 2, rain, warmth)
+def with_favourability(climate: DataFrame) -> DataFrame:
+    """Suitability of each row's yearly rain and temperature, and the mean of those that are known."""
+    rain, warmth = F.col("nota_chuva"), F.col("nota_temperatura")
+    return climate.select(
+        "codigo_ibge", F.col("ano").cast("int").alias("ano"),
+        suitability(F.col("precipitacao_anual_mm"), SUITABLE_RAIN_MM).alias("nota_chuva"),
+        suitability(F.col("temperatura_media_anual_c"), SUITABLE_TEMPERATURE_C).alias("nota_temperatura"),
+    ).withColumn("favorabilidade", F.coalesce((rain + warmth) / 2, rain, warmth))
+
+
+def climate_favourability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each municipality's yearly rain and temperature suit soy, on a scale to 100."""
+    return with_favourability(climate_fact_table(spark, source_dir))
 
 
 def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,9 +341,7 @@ def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     fact, _ = emissions.soy_emission_fact(spark, source_dir)
     em = fact.where((F.col("metodologia") == "AR6") & (F.col("metrica") == "GWP") & F.col("codigo_ibge").isNotNull()) \
         .groupBy("codigo_ibge", "ano").agg(F.sum(F.col("emissao_t").cast("double")).alias("emissao"))
-    clim = climate_fact_table(spark, source_dir).select(
-        "codigo_ibge", F.col("ano").cast("int").alias("ano"),
-        climate_suitability(F.col("precipitacao_anual_mm"), F.col("temperatura_media_anual_c")).alias("clima"))
+    clim = climate_favourability(spark, source_dir).select("codigo_ibge", "ano", F.col("favorabilidade").alias("clima"))
     cover = land_cover_table(spark, source_dir).select(
         F.col("codigo_ibge").cast("int").alias("codigo_ibge"), "ano",
         F.col("pct_cobertura_natural").alias("cobertura_natural"))
