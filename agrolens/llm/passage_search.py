@@ -42,13 +42,17 @@ def functions_needed(block: int, share: float) -> int:
 
 
 class PassageIndex:
-    """Signatures of (name, text) passages; passages with fewer words than a shingle never match.
+    """Signatures of (name, text) passages.
 
-    Words are hashed with Python's own hash, so an index only serves the process that built it.
+    Passages with fewer words than a shingle never match, unless ``notices`` is set: then each counts as one
+    shingle of its own length.  With ``notices``, a passage is also left out when a better match accounts for
+    all that the text holds of it, which tells notices apart that differ in a word or two.  Words are hashed with Python's own hash, so an index only serves the process that built it.
     """
 
-    def __init__(self, passages: Iterable[tuple[str, str | None]], shingle_words: int, share: float, punctuation: bool):
-        self.width, self.share, self.punctuation = shingle_words, share, punctuation
+    def __init__(self, passages: Iterable[tuple[str, str | None]], shingle_words: int, share: float, punctuation: bool,
+                 notices: bool = False):
+        self.width, self.share, self.punctuation, self.notices = shingle_words, share, punctuation, notices
+        self.short: dict[str, bytes] = {}
         self.shingles: dict[str, set[tuple[bytes, ...]]] = {}
         groups = defaultdict(list)
         for name, text in passages:
@@ -56,6 +60,8 @@ class PassageIndex:
             if shingles := set(self._tuples(words)):
                 self.shingles[name] = shingles
                 groups[1 << (len(shingles) - 1).bit_length()].append((name, self._hashes(words)))
+            elif words and notices:
+                self.short[name] = b" %s " % b" ".join(words)
         self.groups = []
         for block, members in sorted(groups.items()):
             count = functions_needed(block, share)
@@ -112,6 +118,16 @@ class PassageIndex:
     def find(self, text: str | None) -> list[tuple[str, float, int]]:
         """Name, share of the passage's shingles in the text, and the first such word, by name."""
         words = split_words(text, self.punctuation)
+        return sorted(self._find_short(words) + self._find_long(words))
+
+    def _find_short(self, words: list[bytes]) -> list[tuple[str, float, int]]:
+        if not self.short:
+            return []
+        joined = b" %s " % b" ".join(words)
+        places = ((name, joined.find(passage)) for name, passage in self.short.items())
+        return [(name, 1.0, joined.count(b" ", 0, at)) for name, at in places if at >= 0]
+
+    def _find_long(self, words: list[bytes]) -> list[tuple[str, float, int]]:
         if len(words) < self.width or not self.groups:
             return []
         hashes, names = self._hashes(words), set()
@@ -124,23 +140,24 @@ class PassageIndex:
         first: dict[tuple[bytes, ...], int] = {}
         for i, shingle in enumerate(self._tuples(words)):
             first.setdefault(shingle, i)
-        found = []
-        for name in sorted(names):
+        held = {}
+        for name in names:
             common = self.shingles[name] & first.keys()
             if len(common) >= self.share * len(self.shingles[name]):
-                found.append((name, len(common) / len(self.shingles[name]), min(map(first.__getitem__, common))))
-        return found
+                held[name] = (len(common) / len(self.shingles[name]), common)
+        return [(name, share, min(map(first.__getitem__, common))) for name, (share, common) in held.items()
+                if not (self.notices and any(s > share and common <= self.shingles[n] for n, (s, _) in held.items()))]
 
 
 def find_passages(text: Column, passages: list[tuple[str, str | None]], shingle_words: int = 5, share: float = 0.8,
-                  punctuation: bool = True) -> Column:
+                  punctuation: bool = True, notices: bool = False) -> Column:
     """The passages of which ``text`` holds at least ``share`` of the distinct shingles.
 
-    Null, empty and short texts hold none.  The passages travel to every task; see ``in_blocks`` for sets
+    Null and empty texts hold none; see ``PassageIndex`` for ``notices``.  The passages travel to every task; see ``in_blocks`` for sets
     of unknown size.
     """
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = PassageIndex(passages, shingle_words, share, punctuation)
+        index = PassageIndex(passages, shingle_words, share, punctuation, notices)
         for batch in texts:
             yield pd.Series([[{"passage": n, "share": s, "first_word": w} for n, s, w in index.find(t)] for t in batch])
 
