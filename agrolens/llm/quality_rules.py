@@ -18,7 +18,7 @@ from agrolens.sources.tables import read_table
 
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
-_MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+_MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_dup_chars"]
 
 # Bit i of the ledger is set when rule i fails.  Each rule reads the struct of measures.
 RULES: dict[str, Callable[[Column], Column]] = {
@@ -27,10 +27,12 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "many_symbols": lambda m: 10 * m.n_symbols > m.n_words,
     "repeated_lines": lambda m: 100 * m.n_dup_lines > 30 * m.n_lines,
     "odd_word_length": lambda m: (m.word_chars < 2 * m.n_words) | (m.word_chars > 15 * m.n_words),
+    # In a short text a single repeated line is soon a third of all lines, but not of the text.
+    "repeated_line_text": lambda m: 100 * m.n_dup_chars > 20 * m.word_chars,
 }
 POLICIES: dict[str, tuple[str, ...]] = {
     "base": ("few_words", "repeated_words"),
-    "standard": ("few_words", "repeated_words", "many_symbols", "repeated_lines", "odd_word_length"),
+    "standard": ("few_words", "repeated_words", "many_symbols", "repeated_line_text", "odd_word_length"),
 }
 
 
@@ -38,12 +40,15 @@ def measure_text(text: str | None) -> tuple[int, ...]:
     """The measures of one text; all zero for null and empty text.
 
     ``n_lines`` counts lines with a word, ``n_dup_lines`` those equal to an earlier line, and
-    ``n_repeat_words`` the words inside three-word windows that occur at least twice.
+    ``n_repeat_words`` the words inside three-word windows that occur at least twice.  ``n_dup_chars`` has the
+    characters of the lines in ``n_dup_lines``, without spaces like ``word_chars``.
     """
     text = text or ""
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip(_SPACES)]
+    dup_chars = sum((n - 1) * len(line.translate(None, _SPACES).decode("utf-8", "surrogatepass"))
+                    for line, n in Counter(lines).items() if n > 1)
     windows = Counter(zip(words, words[1:], words[2:], strict=False))
     repeated = 0
     if len(windows) < len(words) - 2:
@@ -59,6 +64,7 @@ def measure_text(text: str | None) -> tuple[int, ...]:
         len(lines),
         len(lines) - len(set(lines)),
         repeated,
+        dup_chars,
     )
 
 
