@@ -1,6 +1,7 @@
 """Quality rules as a ledger: measure every text once, keep the failed rules as bits.
 
-A policy is a set of rules.  Applying another policy, or asking what a rule contributes, reads the
+A policy is a set of rules with a name and a version; a change makes a new version, and the old ones stay.
+Applying another policy, or asking what a rule contributes, reads the
 ledger's bits and never the texts again.
 """
 
@@ -30,9 +31,10 @@ RULES: dict[str, Callable[[Column], Column]] = {
     # In a short text a single repeated line is soon a third of all lines, but not of the text.
     "repeated_line_text": lambda m: 100 * m.n_dup_chars > 20 * m.word_chars,
 }
-POLICIES: dict[str, tuple[str, ...]] = {
-    "base": ("few_words", "repeated_words"),
-    "standard": ("few_words", "repeated_words", "many_symbols", "repeated_line_text", "odd_word_length"),
+POLICIES: dict[tuple[str, int], tuple[str, ...]] = {
+    ("base", 1): ("few_words", "repeated_words"),
+    ("standard", 1): ("few_words", "repeated_words", "many_symbols", "repeated_lines", "odd_word_length"),
+    ("standard", 2): ("few_words", "repeated_words", "many_symbols", "repeated_line_text", "odd_word_length"),
 }
 
 
@@ -87,15 +89,20 @@ def quality_ledger(docs: DataFrame, rules: Mapping[str, Callable[[Column], Colum
     return docs.withColumn("measures", measure("text")).withColumn("failed_rules", bits)
 
 
-def policy_mask(policy: str | Sequence[str], rules: Sequence[str] = tuple(RULES)) -> int:
-    """The bits of a policy, given by name or as a list of rules."""
-    chosen = POLICIES[policy] if isinstance(policy, str) else policy
+def latest_version(policy: str) -> int:
+    """The newest version of a named policy."""
+    return max(version for name, version in POLICIES if name == policy)
+
+
+def policy_mask(policy: str | Sequence[str], rules: Sequence[str] = tuple(RULES), version: int | None = None) -> int:
+    """The bits of a policy, given by name (in its latest version unless told otherwise) or as a list of rules."""
+    chosen = POLICIES[policy, version or latest_version(policy)] if isinstance(policy, str) else policy
     return sum(1 << list(rules).index(name) for name in set(chosen))
 
 
-def breaks_policy(policy: str | Sequence[str]) -> Column:
+def breaks_policy(policy: str | Sequence[str], version: int | None = None) -> Column:
     """True for ledger rows that fail a rule of the policy."""
-    return F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy))) != 0
+    return F.col("failed_rules").bitwiseAND(F.lit(policy_mask(policy, version=version))) != 0
 
 
 def policy_ablation(ledger: DataFrame, policy: str | Sequence[str] = "standard") -> DataFrame:
@@ -123,6 +130,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id",
         *[F.col(f"measures.{m}") for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         breaks_policy("base").alias("base_failed"),
+        F.lit(latest_version("base")).alias("base_version"),
         (~breaks_policy("standard")).alias("kept"),
+        F.lit(latest_version("standard")).alias("standard_version"),
         "failed_rules",
     )
