@@ -148,15 +148,23 @@ def _fold_table() -> tuple[str, str, dict[str, str]]:
     return "".join(src), "".join(dst), multi
 
 
+# Anything but ASCII, accented Latin letters and combining marks.
+_UNUSUAL = "[^\\x00-\\x7F\\u00C0-\\u00FF\\u0300-\\u036F]"
+_ACCENTED = "".join(chr(c) for c in range(0xC0, 0x100))
+
+
 def fold_accents(c) -> Column:
     """Text after NFKD with combining marks removed."""
     src, dst, multi = _fold_table()
     text = _col(c)
-    longer = F.create_map(*[F.lit(x) for pair in multi.items() for x in pair])
+    # One text that Spark turns into a map once, as planning thousands of single entries takes seconds.
+    longer = F.str_to_map(F.lit("\x01".join(f"{ch}\x02{base}" for ch, base in multi.items())), F.lit("\x01"), F.lit("\x02"))
     spelt = F.array_join(F.transform(F.split(text, ""), lambda ch: F.coalesce(F.try_element_at(longer, ch), ch)), "")
-    # Few texts hold such characters, so only those are taken apart.
-    text = F.when(text.rlike("[" + "".join(multi) + "]"), spelt).otherwise(text)
-    return F.regexp_replace(F.translate(text, src, dst), r"\p{M}+", "")
+    few = [src.find(ch) for ch in _ACCENTED if ch in src]
+    common = F.translate(text, "".join(src[i] for i in few), "".join(dst[i] for i in few))
+    # Few texts hold other characters, so only those are taken apart.
+    folded = F.when(text.rlike(_UNUSUAL), F.translate(spelt, src, dst)).otherwise(common)
+    return F.regexp_replace(folded, r"\p{M}+", "")
 
 
 def slugify(c) -> Column:

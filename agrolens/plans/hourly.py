@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.functions.text import SCOPE_UFS
-from agrolens.session import work_path
+from agrolens.session import stored, work_path
 from agrolens.sources.hourly import MEMBER, diagnostics, header_columns, member_info, readings
 from agrolens.sources.sinks import write_layer
 from agrolens.sources.tables import read_table
+from agrolens.sources.zip_members import member_lines
 
 ARCHIVES = "hourly_archives"
 LINES = "hourly_lines"
@@ -188,3 +189,34 @@ def precipitation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def suspect_dry_station_years(spark: SparkSession, source_dir: str, min_validos: int = MIN_VALID_DRY) -> DataFrame:
     """Station-year members with at least ``min_validos`` valid readings and no rain at all."""
     return dry_members(member_diagnostics(spark, source_dir), min_validos)
+
+
+def ingest_archives(archives: DataFrame, output_dir: str, ufs=SCOPE_UFS) -> DataFrame:
+    """Rain counts per station member of raw ZIP archives (caminho, conteudo), in one pass over their bytes.
+
+    Writes the readings of every readable member to ``processed/leituras_horarias`` and what could not be
+    read, with the reason, to ``audit/arquivos_com_erro``.  Readable members of other states give no row.
+    """
+    lines = stored(member_lines(archives))
+    members = lines.where("linha = 0").select(*MEMBER, "problema")
+    lines = lines.where("linha > 0").select(*MEMBER, "linha", "texto")
+    info = member_info(lines).where(F.col("linha_cabecalho").isNotNull() & (F.col("coluna_chuva") > 0)).select(
+        *MEMBER, "linha_cabecalho", "coluna_chuva", F.col("metadados")["uf"].alias("uf"), F.col("metadados")["codigo_wmo"].alias("codigo_wmo"))
+    info = stored(info)
+    read = readings(lines, info).select(*MEMBER, "uf", "codigo_wmo", "data", "hora_utc", "precipitacao_mm")
+    path = write_layer(read, output_dir, "processed", "leituras_horarias")
+    counts = diagnostics(archives.sparkSession.read.parquet(path), MEMBER)
+    # An unreadable archive has no member, so its null key finds no counts.
+    found = members.join(info, MEMBER, "left").join(counts, MEMBER, "left")
+    status = F.coalesce("problema", F.when(F.col("linha_cabecalho").isNull(), F.lit("sem_cabecalho")), F.lit("ok"))
+    found = found.withColumn("situacao", status)
+    write_layer(found.where("situacao != 'ok'").select(*MEMBER, "situacao"), output_dir, "audit", "arquivos_com_erro")
+    ok = F.col("situacao") == "ok"
+    numbers = [F.when(ok, F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in ("registros", "validos", "ausentes", "positivos")]
+    return found.where(~ok | F.coalesce(F.col("uf").isin(*ufs), F.lit(False))).select(
+        *MEMBER, "situacao", "uf", "codigo_wmo", *numbers, "precipitacao_acumulada_mm")
+
+
+def hourly_zip_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read raw hourly ZIP archives into rain counts per member, reporting damaged archives and members."""
+    return ingest_archives(read_table(spark, source_dir, "hourly_zips"), output_dir or work_path(spark, "hourly_zips"))

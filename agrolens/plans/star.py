@@ -17,11 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrolens.functions.text import SCOPE_UFS, region_from_uf, strip_ws
+from agrolens.functions.text import SCOPE_UFS, parse_date, region_from_uf, strip_ws
 from agrolens.operators.geo import bounding_box, has_area, idw
 from agrolens.operators.stats import exact_quantiles
 from agrolens.plans import crops, emissions, soil, weather
 from agrolens.session import checkpoint, work_path
+from agrolens.sources.csv_dialect import table_of_layouts
+from agrolens.sources.csv_files import file_layouts
 from agrolens.sources.sinks import write_layer
 from agrolens.sources.tables import read_table
 
@@ -50,7 +52,7 @@ def boundaries_in_scope(spark: SparkSession, source_dir: str, ufs=SCOPE_UFS) ->
     return b.select(strip_ws(F.col("CD_MUN")).try_cast("int").alias("codigo_ibge"),
                     strip_ws(F.col("NM_MUN")).alias("municipio"), strip_ws(F.col("SIGLA_UF")).alias("uf"),
                     strip_ws(F.col("NM_REGIA")).alias("regiao"), F.col("AREA_KM2").alias("area_km2"),
-                    *bounding_box("geometry"))
+                    *bounding_box("geometry"), "geometry")
 
 
 def boundary_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -464,12 +466,31 @@ def star_schema_load(spark: SparkSession, source_dir: str, output_dir: str | Non
     return load_star(spark, star_tables(spark, source_dir), target)
 
 
+def read_star_deliveries(files: DataFrame, output_dir: str) -> DataFrame:
+    """Delivered CSV files of the star tables, ``<table>.csv`` in any folder, joined into one table each.
+
+    Every file is read in its own dialect and by its own header.  The tables are written as text to
+    ``raw/<table>`` with the file that each row is from.  Returns per file: caminho, tabela, separador,
+    codificacao, colunas and linhas; a file without a header has null columns and 0 lines.
+    """
+    layouts = file_layouts(files).withColumn("tabela", F.regexp_extract("caminho", r"([^/]+)\.csv$", 1))
+    for row in layouts.select("tabela").distinct().orderBy("tabela").collect():
+        write_layer(table_of_layouts(layouts.where(F.col("tabela") == row["tabela"])), output_dir, "raw", row["tabela"])
+    return layouts.select("caminho", "tabela", "separador", "codificacao", "colunas",
+                          F.greatest(F.size("registros") - 1, F.lit(0)).cast("long").alias("linhas"))
+
+
+def star_csv_dialect_read(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read star-table CSV files of unknown dialect and report each file's dialect, columns and rows."""
+    return read_star_deliveries(read_table(spark, source_dir, "star_files"), output_dir or work_path(spark, "star_files"))
+
+
 def time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per year from the first to the last fact year, gaps filled, with its decade."""
     years = (crops.curated_crops(spark, source_dir).select("ano")
              .unionByName(soil.curated_soil(spark, source_dir).select("ano"))
              .unionByName(read_table(spark, source_dir, "land_cover").select(F.col("ano").cast("int")))
-             .unionByName(weather.clean_daily(spark, source_dir).select("ano")))
+             .unionByName(weather.daily(spark, source_dir).select(F.year(parse_date("data")).alias("ano"))))
     span = years.agg(F.min("ano").alias("a"), F.max("ano").alias("b"))
     out = span.select(F.explode(F.sequence("a", "b")).alias("ano"))
     return out.select(F.col("ano").cast("int").alias("ano"), (F.col("ano") - F.col("ano") % 10).cast("int")

@@ -17,12 +17,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrolens.functions.text import SCOPE_UFS, encode_flag, parse_date, strip_ws
+from agrolens.functions.text import LOOSE_NUMBER_PATTERN, SCOPE_UFS, encode_flag, parse_date, strip_ws, to_number
 from agrolens.operators.geo import has_area, idw, point_in_polygon
 from agrolens.operators.quality import multiplicity_histogram, profile_columns, value_counts
 from agrolens.operators.ranking import top_k
 from agrolens.operators.stats import approx_quantiles
 from agrolens.session import work_path
+from agrolens.sources.csv_files import file_layouts, header_differences, named_columns
 from agrolens.sources.sinks import write_layer
 from agrolens.sources.tables import read_table
 
@@ -433,3 +434,43 @@ CATEGORY_COLUMNS = ["classe_chuva", "classe_vento", "status_dados", *FLAG_COLUMN
 def daily_flag_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Frequency of each value of the daily flag and class columns (NULL counted as its own value)."""
     return value_counts(daily(spark, source_dir), CATEGORY_COLUMNS)
+
+
+# Columns of the daily station files and their types in the joined table.
+DAILY_FILE_COLUMNS = {
+    "codigo_wmo": "string", "uf": "string", "regiao": "string", "latitude": "double", "longitude": "double", "data": "date",
+    "horas_observadas": "int", "precipitacao_total_mm": "double", "temperatura_media_c": "double", "umidade_media_pct": "double",
+    "choveu": "string", "status_dados": "string",
+}
+
+
+def typed_value(name: str, kind: str) -> Column:
+    """A text column in its type; what isn't a real date or number is null."""
+    if kind == "date":
+        return parse_date(F.col(name)).alias(name)
+    if kind == "string":
+        return F.col(name)
+    return to_number(F.col(name), LOOSE_NUMBER_PATTERN).try_cast(kind).alias(name)
+
+
+def join_daily_files(files: DataFrame, output_dir: str) -> DataFrame:
+    """Daily station files (caminho, conteudo) of any column order as one typed table, one row per data line.
+
+    Writes the table to ``processed/estacao_dia``, the files whose header differs from the most common one to
+    ``audit/cabecalhos_diferentes`` and those that aren't UTF-8 or have no known column to
+    ``audit/arquivos_ilegiveis``.
+    """
+    layouts = file_layouts(files, ",")
+    known = F.arrays_overlap("colunas", F.array(*[F.lit(c) for c in DAILY_FILE_COLUMNS]))
+    good = (F.col("codificacao") == "UTF-8") & F.coalesce(known, F.lit(False))
+    headers = layouts.select("caminho", "colunas", good.alias("legivel"))
+    write_layer(header_differences(headers.where("legivel").drop("legivel")), output_dir, "audit", "cabecalhos_diferentes")
+    write_layer(headers.where("NOT legivel"), output_dir, "audit", "arquivos_ilegiveis")
+    rows = named_columns(layouts.where(good), list(DAILY_FILE_COLUMNS))
+    path = write_layer(rows.select("caminho", *[typed_value(*c) for c in DAILY_FILE_COLUMNS.items()]), output_dir, "processed", "estacao_dia")
+    return files.sparkSession.read.parquet(path)
+
+
+def daily_folder_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read daily station CSV files whose headers differ into one typed table, and report the odd headers."""
+    return join_daily_files(read_table(spark, source_dir, "daily_files"), output_dir or work_path(spark, "daily_files"))

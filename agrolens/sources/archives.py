@@ -56,10 +56,10 @@ def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _lines(archive: zipfile.ZipFile, member: str, encoding: str) -> list[str | None]:
-    """A member's lines; a damaged member is one null line."""
+    """A member's lines; a member that is damaged, encrypted or packed in an unknown way is one null line."""
     try:
         text = archive.read(member).decode(encoding, errors="replace")
-    except (zipfile.BadZipFile, zlib.error, EOFError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
         return [None]
     lines = text.replace("\r\n", "\n").split("\n")
     return lines[:-1] if lines[-1] == "" else lines

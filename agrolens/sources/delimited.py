@@ -6,9 +6,8 @@ preamble it is a plain ``spark.read.csv``; with one, each file is decoded on
 an executor, its lines are numbered with ``posexplode`` (text scans carry no
 line numbers) and parsed with ``from_csv``, so parallelism is per file.
 
-``read_csv_folder`` reads many files with headers that may differ: it reads
-each file's first line, groups files by header and runs one
-``spark.read.csv`` per header, selecting the wanted columns by name.
+``read_csv_folder`` reads many files with headers that may differ in one scan:
+each file's first line says where the wanted columns stand in its other lines.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agrolens.functions.text import parse_decimal_br, strip_bom, strip_ws
+from agrolens.sources.csv_files import csv_fields
 
 
 def _typed(df: DataFrame, schema: T.StructType, decimal: str | None, na_values: Sequence[str]) -> DataFrame:
@@ -63,37 +63,36 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return _typed(parsed.select("r.*", "arquivo"), schema, decimal, na_values)
 
 
+def _numbered_lines(spark: SparkSession, path: str, encoding: str, glob: str) -> DataFrame:
+    """Lines of all files under ``path``, with a number that ascends within the part of a file that a task reads."""
+    lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "true").text(path)
+    text = F.col("value") if encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)
+    return lines.select(F.col("_metadata.file_path").alias("arquivo"), F.col("_metadata.file_block_start").alias("inicio"),
+                        F.monotonically_increasing_id().alias("ordem"), text.alias("linha"))
+
+
+def _first_lines(lines: DataFrame, sep: str) -> DataFrame:
+    """Per file the number and the column names (trimmed) of its first line."""
+    first = lines.where("inicio = 0").groupBy("arquivo").agg(F.min("ordem").alias("primeira"), F.min_by("linha", "ordem").alias("linha"))
+    return first.select("arquivo", "primeira", F.transform(csv_fields(strip_bom(F.col("linha")), sep), strip_ws).alias("colunas"))
+
+
 def file_headers(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
                  glob: str = "*.csv") -> DataFrame:
     """One row per file under ``path``: caminho and its ordered header column names (trimmed)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob) \
-        .option("recursiveFileLookup", "true").load(path)
-    head = F.decode(F.col("content"), encoding)
-    first = strip_bom(F.regexp_replace(F.substring_index(head, "\n", 1), "\r$", ""))
-    return files.select(F.col("path").alias("caminho"),
-                        F.transform(F.split(first, sep, -1), lambda c: strip_ws(F.regexp_replace(c, '^"|"$', "")))
-                        .alias("colunas"))
+    return _first_lines(_numbered_lines(spark, path, encoding, glob), sep).select(F.col("arquivo").alias("caminho"), "colunas")
 
 
 def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str], sep: str = ",",
                     encoding: str = "UTF-8", glob: str = "*.csv") -> DataFrame:
     """Every file under ``path`` as one table of ``columns`` (text), matched by header name.
 
-    Files are grouped by their header (one small row per file reaches the
-    driver) and each group is read by one ``spark.read.csv``; columns a file
-    lacks are NULL.  Adds ``arquivo`` (source file).
+    Files may be of any size, but no field may hold a line break.  Columns a file lacks and empty fields are
+    NULL, empty lines are skipped.  Adds ``arquivo`` (source file).
     """
-    groups: dict[tuple, list[str]] = {}
-    for row in file_headers(spark, path, sep, encoding, glob).collect():
-        groups.setdefault(tuple(row["colunas"]), []).append(row["caminho"])
-    out = None
-    for cols, paths in sorted(groups.items()):
-        part = spark.read.option("header", "true").option("sep", sep).option("encoding", encoding) \
-            .option("inferSchema", "false").csv(paths)
-        trimmed = {c.strip(): c for c in part.columns}
-        part = part.select(*[F.col(f"`{trimmed[c]}`").alias(c) if c in trimmed else F.lit(None).cast("string").alias(c)
-                             for c in columns], F.col("_metadata.file_path").alias("arquivo"))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        raise FileNotFoundError(f"no files matching {glob} under {path}")
-    return out
+    lines = _numbered_lines(spark, path, encoding, glob)
+    places = F.array(*[F.coalesce(F.array_position("colunas", c), F.lit(0)).cast("int") for c in columns])
+    # One row per file: the small side.
+    rows = lines.join(_first_lines(lines, sep).select("arquivo", "primeira", places.alias("lugares")), "arquivo") \
+        .where("ordem != primeira AND linha != ''").select("arquivo", "lugares", csv_fields(F.col("linha"), sep).alias("campos"))
+    return rows.select(*[F.get("campos", F.get("lugares", F.lit(n)) - 1).alias(c) for n, c in enumerate(columns)], "arquivo")

@@ -99,3 +99,9 @@ def test_star_dimensions(spark, sf001):
     assert flags["a"] == flags["b"]
     years = [r["ano"] for r in star.time_dimension(spark, sf001).orderBy("ano").collect()]
     assert years == list(range(years[0], years[-1] + 1))
+
+
+def test_boundaries_keep_their_geometry(spark, sf001):
+    given = {(r.CD_MUN.strip(), repr(r.geometry)) for r in spark.read.parquet(f"{sf001}/municipal_boundaries.parquet").collect()}
+    rows = star.boundaries_in_scope(spark, sf001).collect()
+    assert rows and {(str(r.codigo_ibge), repr(r.geometry)) for r in rows} <= given
