@@ -14,11 +14,12 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.functions.text import SCOPE_UFS, parse_date, region_from_uf, strip_ws
 from agrolens.operators.geo import bounding_box, has_area, idw
+from agrolens.operators.running import ranked
 from agrolens.operators.stats import exact_quantiles
 from agrolens.plans import crops, emissions, soil, weather
 from agrolens.session import checkpoint, work_path
@@ -372,9 +373,8 @@ def opportunity_index(spark: SparkSession, source_dir: str) -> DataFrame:
     idx = F.col("indice")
     classe = F.when(idx.isNull(), F.lit(None)).when(idx > F.col("t2"), F.lit("alta")) \
         .when(idx < F.col("t1"), F.lit("baixa")).otherwise(F.lit("media"))
-    rank = F.rank().over(Window.partitionBy("ano").orderBy(idx.desc_nulls_last()))
-    return j.select("codigo_ibge", "ano", *[f"n_{p}" for p in PILLARS], "indice", classe.alias("oportunidade"),
-                    rank.cast("int").alias("posicao"))
+    j = j.select("codigo_ibge", "ano", *[f"n_{p}" for p in PILLARS], "indice", classe.alias("oportunidade"))
+    return ranked(j, ["ano"], "indice")
 
 
 # ---------------------------------------------------------------- key audit and loading
