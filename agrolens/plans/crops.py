@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from agrolens.functions.text import NUMBER_PATTERN, region_from_uf, strip_ws, to_number
 from agrolens.operators.quality import count_rules, multiplicity_histogram, null_profile, profile_columns
 from agrolens.operators.ranking import top_k
+from agrolens.operators.running import ranked
 from agrolens.operators.stats import approx_quantiles, describe_long
 from agrolens.session import work_path
 from agrolens.sources.block_report import (
@@ -343,3 +344,27 @@ def crop_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     prof = null_profile(c, extra={"__n": lambda col: F.count(F.lit(1))})
     return prof.select("coluna", "nulos",
                        F.when(F.col("__n") > 0, F.lit(100.0) * F.col("nulos") / F.col("__n")).alias("pct_nulos"))
+
+
+def compare_production(soy: DataFrame) -> DataFrame:
+    """Curated rows of one crop by region and by municipality: total, yield, share, rank and change from the year before."""
+    tonnes, area = F.col("quantidade_produzida_t"), F.col("area_colhida_ha")
+    both = tonnes.isNotNull() & area.isNotNull()
+    measures = [F.sum(tonnes).alias("producao_t"), F.sum(F.when(both, tonnes)).alias("__t"), F.sum(F.when(both, area)).alias("__ha")]
+    regions = soy.where("regiao IS NOT NULL").groupBy(F.lit("regiao").alias("nivel"), F.col("regiao").alias("grupo"), "ano").agg(*measures)
+    towns = soy.groupBy(F.lit("municipio").alias("nivel"), F.col("codigo_ibge").cast("string").alias("grupo"), "ano").agg(*measures)
+    rows = ranked(regions.unionByName(towns), ["nivel", "ano"], "producao_t")
+    # One row per level and year.
+    totals = rows.groupBy("nivel", "ano").agg(F.sum("producao_t").alias("__total"))
+    # A group has one row per year.
+    years = Window.partitionBy("nivel", "grupo").orderBy("ano").rangeBetween(-1, -1)
+    before, t = F.first("producao_t").over(years), F.col("producao_t")
+    return rows.withColumn("__before", before).join(totals, ["nivel", "ano"]).select(
+        "nivel", "grupo", "ano", "producao_t", F.when(F.col("__ha") != 0, 1000 * F.col("__t") / F.col("__ha")).alias("rendimento_kg_ha"),
+        F.when(F.col("__total") != 0, 100 * t / F.col("__total")).alias("participacao_pct"), F.when(t.isNotNull(), F.col("posicao")).alias("posicao"),
+        F.when(F.col("__before") != 0, 100 * (t - F.col("__before")) / F.col("__before")).alias("variacao_pct"))
+
+
+def soy_production_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Soy production region against region and municipality by municipality, year by year."""
+    return compare_production(curated_crops(spark, source_dir).where(F.col("cultura") == "soja"))

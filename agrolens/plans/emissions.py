@@ -521,3 +521,31 @@ def soy_gas_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return long.groupBy(F.col("gas_formula").alias("gas"), "ano").agg(
         F.coalesce(F.sum("valor"), F.lit(0.0)).alias("emissao_t"),
         F.count("valor").alias("celulas"))
+
+
+def emission_balance(rows: DataFrame, soil_wide: DataFrame) -> DataFrame:
+    """Emissions, removals, net, soy's part and the leading sector per state, municipality and year.
+
+    Cells are added up by name, sector and year before names are matched, so a municipality with very many
+    rows is matched once per sector and year.  What has no unique code stands in one row per state and year.
+    """
+    v = F.col("valor")
+    rows = rows.withColumns({"setor": strip_ws("setor_de_emissao"), "__soy": is_soy()})
+    cells = to_long(rows, ["municipio", "estado", "setor", "__soy"], ALL_YEARS).where(v.isNotNull())
+    zero = F.lit(0.0)
+    named = cells.groupBy("municipio", "estado", "setor", "ano").agg(
+        F.sum(F.greatest(v, zero)).alias("up"), F.sum(F.least(v, zero)).alias("down"), F.sum(F.when(F.col("__soy"), v).otherwise(zero)).alias("soy"))
+    codes = resolve_names(rows.where("municipio IS NOT NULL").select("municipio", "estado").distinct(), soil_wide)
+    sectors = named.join(codes.select("municipio", "estado", "codigo_ibge"), ["municipio", "estado"], "left") \
+        .groupBy(strip_ws("estado").alias("uf"), "codigo_ibge", "ano", "setor").agg(*[F.sum(c).alias(c) for c in ("up", "down", "soy")])
+    first = F.struct((-F.col("up")).alias("n"), F.encode("setor", "UTF-8").alias("s"))
+    leading = F.min_by("setor", F.when(F.col("up") > 0, first))
+    return sectors.groupBy("uf", "codigo_ibge", "ano").agg(
+        F.sum("up").alias("emissoes_t"), F.sum("down").alias("remocoes_t"), (F.sum("up") + F.sum("down")).alias("liquido_t"),
+        F.sum("soy").alias("soja_t"), leading.alias("setor_principal"))
+
+
+def municipal_emission_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Greenhouse-gas balance of every municipality over all sectors and years."""
+    rows = emissions(spark, source_dir).where((F.col("arquivo") == AR6_FILE) & (F.col("gas") == GAS_AR6)).distinct()
+    return emission_balance(rows, read_table(spark, source_dir, "soil_carbon_wide"))

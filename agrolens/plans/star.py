@@ -14,7 +14,7 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens.functions.text import SCOPE_UFS, parse_date, region_from_uf, strip_ws
@@ -169,6 +169,29 @@ def land_cover_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_cover_table(spark, source_dir)
 
 
+def cover_changes(cover: DataFrame) -> DataFrame:
+    """Change of soy, natural cover and pasture from one year to the next per municipality and biome.
+
+    A cover without rows in a year has no area; one with an unknown area makes the change unknown, never a loss.
+    """
+    rows = cover.distinct().withColumns({"classe": F.lower(strip_ws("classe")), "bioma": strip_ws("bioma")})
+    kinds = {"soja": COVER_CLASSES["soja"], "natural": COVER_CLASSES["cobertura_natural"], "pastagem": COVER_CLASSES["pastagem"]}
+    area = {name: F.when(F.col("classe").isin(*classes), F.coalesce("area_ha", F.lit(float("nan")))) for name, classes in kinds.items()}
+    # An unknown area is NaN on the way, which every sum with it becomes.
+    years = rows.groupBy("codigo_ibge", "bioma", "ano").agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for name, c in area.items()])
+    before = Window.partitionBy("codigo_ibge", "bioma").orderBy("ano").rangeBetween(-1, -1)
+    changes = {f"variacao_{name}_ha": F.nanvl(F.col(name) - F.first(name).over(before), F.lit(None).cast("double")) for name in kinds}
+    found = years.withColumns({**changes, "__earlier": F.count("*").over(before)}).where("__earlier > 0")
+    soy, nature = F.col("variacao_soja_ha"), F.col("variacao_natural_ha")
+    over = F.when(soy.isNotNull() & nature.isNotNull(), F.greatest(F.least(soy, -nature), F.lit(0.0)))
+    return found.select("codigo_ibge", "bioma", F.col("ano").cast("int").alias("ano"), *changes, over.alias("soja_sobre_natural_ha"))
+
+
+def soy_expansion_over_nature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much soy grew from year to year, and how much of that can have replaced natural cover."""
+    return cover_changes(read_table(spark, source_dir, "land_cover"))
+
+
 def environment_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Natural cover, land-use mix and a soil-carbon tercile class per municipality and year."""
     lc = land_cover_table(spark, source_dir)

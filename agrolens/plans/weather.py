@@ -474,3 +474,81 @@ def join_daily_files(files: DataFrame, output_dir: str) -> DataFrame:
 def daily_folder_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read daily station CSV files whose headers differ into one typed table, and report the odd headers."""
     return join_daily_files(read_table(spark, source_dir, "daily_files"), output_dir or work_path(spark, "daily_files"))
+
+
+def monthly_series(clean: DataFrame) -> DataFrame:
+    """Monthly rain, temperature and humidity per station, with the rain that is usual there in that month."""
+    rain = F.col("precipitacao_total_mm")
+    months = clean.groupBy("codigo_wmo", "ano", F.month("dia").alias("mes")).agg(
+        F.sum(rain).alias("precipitacao_mm"), F.count(rain).alias("dias_chuva_validos"),
+        F.avg("temperatura_media_c").alias("temperatura_media_c"), F.avg("umidade_media_pct").alias("umidade_media_pct"))
+    # A station has one row per year for each month.
+    usual = F.avg("precipitacao_mm").over(Window.partitionBy("codigo_wmo", "mes"))
+    return months.withColumn("precipitacao_usual_mm", usual).withColumn("desvio_mm", F.col("precipitacao_mm") - F.col("precipitacao_usual_mm"))
+
+
+def monthly_climate_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly climate per station, and how each month's rain differs from the station's usual rain for the month."""
+    return monthly_series(clean_daily(spark, source_dir))
+
+
+# Size of the quantile sketches (a rank error of about 0.2 %) and of those that count dates (about 1 %).
+QUANTILE_SKETCH, DISTINCT_SKETCH = 2000, 14
+QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
+
+
+def daily_sketches(clean: DataFrame) -> DataFrame:
+    """Summaries of rain, temperature and humidity per station, state, region and year that can be merged for any grouping."""
+    rain = F.when(F.col("precipitacao_total_mm") > 0, F.col("precipitacao_total_mm"))
+    values = F.array(*[F.struct(F.lit(name).alias("medida"), c.alias("valor")) for name, c in (
+        ("chuva", rain), ("temperatura", F.col("temperatura_media_c")), ("umidade", F.col("umidade_media_pct")))])
+    long = clean.select("codigo_wmo", "uf", "regiao", "ano", "dia", F.inline(values)).where("valor IS NOT NULL")
+    return long.groupBy("codigo_wmo", "uf", "regiao", "ano", "medida").agg(
+        F.count("*").alias("n"), F.min("valor").alias("minimo"), F.max("valor").alias("maximo"),
+        F.kll_sketch_agg_double("valor", QUANTILE_SKETCH).alias("valores"), F.hll_sketch_agg(F.unix_date("dia"), DISTINCT_SKETCH).alias("dias"))
+
+
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """The distribution per station, state, region and overall, by year and for all years, from ``daily_sketches`` alone."""
+    places = {"estacao": "codigo_wmo", "uf": "uf", "regiao": "regiao", "total": None}
+    sets = [[*([c] if c else []), *year, "medida"] for c in places.values() for year in (["ano"], [])]
+    flags = [F.grouping(c).alias(f"__{c}") for c in ("codigo_wmo", "uf", "regiao", "ano")]
+    merged = sketches.groupingSets(sets, "codigo_wmo", "uf", "regiao", "ano", "medida").agg(
+        F.sum("n").alias("n"), F.min("minimo").alias("minimo"), F.max("maximo").alias("maximo"),
+        F.kll_merge_agg_double("valores", QUANTILE_SKETCH).alias("valores"), F.hll_union_agg("dias").alias("dias"), *flags)
+    level, group = F.lit("total"), F.lit("todos")
+    for name, c in places.items():
+        if c:
+            level, group = F.when(F.col(f"__{c}") == 0, name).otherwise(level), F.when(F.col(f"__{c}") == 0, F.col(c)).otherwise(group)
+    return merged.select(
+        level.alias("nivel"), group.alias("grupo"), F.when(F.col("__ano") == 0, F.col("ano")).otherwise(0).cast("int").alias("ano"), "medida", "n", "minimo",
+        *[F.kll_sketch_get_quantile_double("valores", F.lit(p)).alias(name) for name, p in QUANTILES.items()], "maximo",
+        F.hll_sketch_estimate("dias").alias("dias_aprox"))
+
+
+def weather_distribution_rollup(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Approximate distribution of daily weather for every place and year from summaries written to ``processed/resumos_diarios``."""
+    path = write_layer(daily_sketches(clean_daily(spark, source_dir)), output_dir or work_path(spark, "weather"), "processed", "resumos_diarios")
+    return merge_sketches(spark.read.parquet(path))
+
+
+def rain_spells(clean: DataFrame) -> DataFrame:
+    """Each station's calendar, from its first to its last day, as unbroken runs of rainy, dry and unmeasured days."""
+    rain = F.col("precipitacao_total_mm")
+    kind = F.when(F.max(rain) > 0, "chuva").when(F.count(rain) > 0, "seca").otherwise("sem_leitura")
+    days = clean.groupBy("codigo_wmo", F.col("dia").alias("inicio")).agg(kind.alias("tipo"), F.sum(rain).alias("mm"))
+    # A station has a row per day at most, so these windows are as long as its calendar.
+    station = Window.partitionBy("codigo_wmo").orderBy("inicio")
+    after = F.lead("inicio").over(station)
+    own = F.struct("inicio", F.col("inicio").alias("fim"), "tipo", "mm")
+    gap = F.struct(F.date_add("inicio", 1).alias("inicio"), F.date_sub("__next", 1).alias("fim"), F.lit("sem_leitura").alias("tipo"), F.lit(None).cast("double").alias("mm"))
+    parts = days.withColumn("__next", after).select("codigo_wmo", F.inline(F.when(F.datediff("__next", "inicio") > 1, F.array(own, gap)).otherwise(F.array(own))))
+    changed = F.coalesce(F.lag("tipo").over(station) != F.col("tipo"), F.lit(True)).cast("int")
+    runs = parts.withColumn("__new", changed).withColumn("__run", F.sum("__new").over(station))
+    runs = runs.groupBy("codigo_wmo", "tipo", "__run").agg(F.min("inicio").alias("inicio"), F.max("fim").alias("fim"), F.sum("mm").alias("precipitacao_mm"))
+    return runs.select("codigo_wmo", "inicio", "fim", "tipo", (F.datediff("fim", "inicio") + 1).cast("long").alias("dias"), "precipitacao_mm")
+
+
+def station_rain_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spells of rainy, dry and unmeasured days per station, to find droughts and to judge its totals."""
+    return rain_spells(clean_daily(spark, source_dir))
