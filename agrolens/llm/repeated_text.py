@@ -1,14 +1,17 @@
-"""Removes long byte strings that an earlier document already has, by prefix doubling.
+"""Removes long byte strings that an earlier document already has.
 
-Every position's string gets a 64-bit rank.  Ranks of strings of twice the length come from pairs of
-ranks: ``(rank(p), rank(p + length))``.  Positions whose rank no other document shares drop out, and the rounds end
-at the wanted length.  Two things keep the sorted pairs few:
+The string at every position gets a 64-bit rank, a hash that is made by doubling: that of twice the length
+comes from the pair ``(rank(p), rank(p + length))``.  This happens where the text lies.  Spark then sorts
+ranks of all documents, and two things keep these few:
 
-* Up to half the length the ranks only order the positions within a document.  In each window of the
-  full length the position with the lowest rank stands for the window; equal windows choose equally, so
-  Spark sorts only these, with the run of windows that each of them stands for.
+* In each window of the full length the position whose half-length string has the lowest rank stands for the
+  window.  Equal windows choose equally, so Spark sorts only these positions, with the run of windows that
+  each of them stands for.
 * A run whose whole text an earlier document has is settled.  Only where documents share a position but
   not its run, as at the ends of a common passage, are the windows themselves ranked and compared.
+
+Of equal strings that meet before the sort, only those of the first document take part in it.  So a passage
+that very many documents share adds a few rows per task.
 """
 
 from __future__ import annotations
@@ -85,19 +88,57 @@ def _gathered(parts: Iterator[tuple[int, int, dict[str, np.ndarray]]]) -> Iterat
         yield batch()
 
 
-def _shared_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _first_holders(rows: pd.DataFrame, key: str) -> pd.DataFrame:
+    """``rows`` without those whose ``key`` and rank a smaller document among them has too.
+
+    In their place come spans of neighbouring windows that are settled so, with a size below 0.  Their rank
+    only spreads them.
+    """
+    order = np.argsort(rows[key].to_numpy(), kind="stable")
+    same, rank, doc = (rows[name].to_numpy()[order] for name in (key, "rank", "doc"))
+    bounds = np.flatnonzero(np.r_[True, (same[1:] != same[:-1]) | (rank[1:] != rank[:-1])])
+    late = np.empty(len(rows), bool)
+    late[order] = np.repeat(np.minimum.reduceat(doc, bounds), np.diff(np.r_[bounds, len(rows)])) < doc
+    if not late.any():
+        return rows
+    gone = rows[late]
+    begin, size, doc, body = (gone[name].to_numpy() for name in ("begin", "size", "doc", "body"))
+    apart = (begin[1:] != begin[:-1] + size[:-1]) | (doc[1:] != doc[:-1]) | (body[1:] != body[:-1])
+    bounds = np.flatnonzero(np.r_[True, apart])
+    spans = gone.iloc[bounds].assign(size=-np.add.reduceat(size, bounds), rank=_mixed(doc[bounds].view(np.uint64) * _PAIR).view(np.int64))
+    return pd.concat([rows[~late], spans], ignore_index=True)
+
+
+def _packed(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Runs with begin and size as one number, ``place``, which takes less room on the way to the sort.
+
+    Settled spans have a place below 0 and their size in ``run``.
+    """
+    begin, size, run = rows["begin"].to_numpy(np.int64), rows["size"].to_numpy(np.int64), rows["run"].to_numpy()
+    return pd.DataFrame({"rank": rows["rank"], "run": np.where(size < 0, -size, run), "doc": rows["doc"], "body": rows["body"],
+                         "place": np.where(size < 0, -1 - begin, begin * (length + 1) + size)})
+
+
+def _shared_runs(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Of all runs, sorted by rank, those that are in question.
 
     ``settled`` runs are in an earlier document as a whole; the others share their rank with a different run.
     """
     for rows in whole_groups(batches, "rank"):
+        before = rows[rows["place"] < 0]
+        if len(before):
+            yield before.assign(begin=-1 - before["place"], size=before["run"], settled=True)[["doc", "body", "begin", "size", "settled"]]
+            rows = rows[rows["place"] >= 0]
+            if not len(rows):
+                continue
         rank, doc = rows["rank"].to_numpy(), rows["doc"].to_numpy()
         bounds = np.flatnonzero(np.r_[True, rank[1:] != rank[:-1]])
         several = np.minimum.reduceat(doc, bounds) < np.maximum.reduceat(doc, bounds)
         shared = rows[np.repeat(several, np.diff(np.r_[bounds, len(rank)]))]
         settled = shared.groupby(["rank", "run"], sort=False)["doc"].transform("min") < shared["doc"]
         runs = shared.groupby("rank", sort=False)["run"]
-        shared = shared.assign(settled=settled)[settled | (runs.transform("min") != runs.transform("max"))]
+        shared = shared.assign(settled=settled, begin=shared["place"] // (length + 1), size=shared["place"] % (length + 1))
+        shared = shared[settled | (runs.transform("min") != runs.transform("max"))]
         yield shared[["doc", "body", "begin", "size", "settled"]]
 
 
@@ -131,8 +172,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def rank_runs(batches):
         for batch in batches:
-            yield from _gathered((doc, body, runs) for doc, body, text in zip(batch["doc"], batch["body"], batch["text"], strict=True)
-                                 for runs in text_runs(_utf8(text), length))
+            for rows in _gathered((doc, body, runs) for doc, body, text in zip(batch["doc"], batch["body"], batch["text"], strict=True)
+                                  for runs in text_runs(_utf8(text), length)):
+                yield _packed(_first_holders(rows, "run"), length)
 
     def window_parts(doc, body, text, spans):
         raw, at = _utf8(text), _windows_of(spans)
@@ -140,22 +182,25 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             own = at[(at >= block) & (at < block + _BLOCK)]
             if len(own):
                 ranks, _ = window_ranks(raw[block:block + _BLOCK + length - 1], length)
-                yield doc, body, {"rank": ranks[own - block].view(np.int64), "begin": own}
+                yield doc, body, {"rank": ranks[own - block].view(np.int64), "begin": own, "size": np.ones(len(own), np.int64)}
 
     def rank_windows(batches):
         for batch in batches:
-            yield from _gathered(part for row in batch.itertuples(index=False) for part in window_parts(*row))
+            for rows in _gathered(part for row in batch.itertuples(index=False) for part in window_parts(*row)):
+                yield _first_holders(rows, "rank")
 
     spans = F.collect_list(F.struct("begin", "size")).alias("spans")
-    runs = texts.mapInPandas(rank_runs, "rank long, run long, begin int, size int, doc long, body long")
+    runs = texts.mapInPandas(rank_runs, "rank long, run long, place long, doc long, body long")
     runs = runs.repartition("rank").sortWithinPartitions("rank")
-    shared = stored(runs.mapInPandas(_shared_runs, "doc long, body long, begin int, size int, settled boolean"))
+    shared = stored(runs.mapInPandas(lambda batches: _shared_runs(batches, length), "doc long, body long, begin int, size int, settled boolean"))
     unsettled = shared.where("NOT settled").groupBy("doc", "body").agg(spans)
     windows = texts.join(unsettled, ["doc", "body"]).select("doc", "body", "text", "spans").mapInPandas(
-        rank_windows, "rank long, begin int, doc long, body long")
+        rank_windows, "rank long, begin int, size int, doc long, body long")
     first = F.min("doc").over(Window.partitionBy("rank"))
-    late = windows.withColumn("first", first).where("first < doc").select("doc", "body", "begin", F.lit(1).alias("size"))
-    return shared.where("settled").select("doc", "body", "begin", "size").unionByName(late).groupBy("doc", "body").agg(spans)
+    late = windows.withColumn("first", first).where("size < 0 OR first < doc").select("doc", "body", "begin", F.abs("size").alias("size"))
+    found = shared.where("settled").select("doc", "body", "begin", "size").unionByName(late)
+    # Written before the texts are moved again, so that the room for the windows is free by then.
+    return stored(found.groupBy("doc", "body").agg(spans))
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
