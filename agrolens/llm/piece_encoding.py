@@ -12,7 +12,6 @@ import math
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import accumulate, chain, repeat
-from random import Random
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,7 @@ _ROWS = 2048
 # Characters of text encoded together.
 _GATHERED = 1_000_000
 # So many merge paths are kept before the store is emptied.
-_PATHS = 300_000
+_PATHS = 800_000
 # Results leave a task once they hold so many piece ids, however many texts came in together.
 _SENT = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -53,6 +52,7 @@ class MergePaths:
 
     def __init__(self, vocabulary: Vocabulary, dropout: float = 0.0):
         self.vocabulary, self.dropout = vocabulary, dropout
+        self.keep = math.log1p(-dropout) if dropout < 1 else -math.inf
         symbols = dict(vocabulary.ids)
         for char in {c for piece in vocabulary.ids for c in piece}:
             symbols.setdefault(char, len(vocabulary.raw) + len(symbols))
@@ -153,14 +153,15 @@ class MergePaths:
         self.next = np.concatenate([self.next, np.full(slots[-1] - slots[0], -1, np.int32)])
         return np.arange(begin, len(self.ids))
 
+    def _until_skip(self, states: np.ndarray) -> np.ndarray:
+        """How many merges are made before one is skipped; this has a geometric distribution."""
+        return np.floor(np.log(((states >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)) / self.keep)
+
     def _skip(self, paths: np.ndarray, states: np.ndarray) -> None:
         """Replaces each path by the one that its draws lead to."""
-        keep = math.log1p(-self.dropout) if self.dropout < 1 else -math.inf
         left = np.flatnonzero(self.sizes[paths] > 0)
         while len(left):
-            # The first skipped merge has a geometric distribution.
-            draw = ((states[left] >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
-            nth = np.floor(np.log(draw) / keep)
+            nth = self._until_skip(states[left])
             some = nth < self.sizes[paths[left]]
             left, nth = left[some], nth[some].astype(np.int64)
             slots = self.slots[paths[left]] + nth
@@ -176,8 +177,9 @@ class MergePaths:
             left = left[self.sizes[paths[left]] > 0]
 
     def encode_long(self, chunk: str, state: int) -> bytes:
-        """The piece ids of one chunk of any length, by a heap."""
-        scores, size, draw = self.vocabulary.scores, len(chunk), Random(state).random
+        """The piece ids of one chunk of any length, by a heap, with the same draws as on a path."""
+        scores, size, states = self.vocabulary.scores, len(chunk), np.array([state], np.uint64)
+        until = self._until_skip(states)[0] if self.dropout else math.inf
         begins, ends = list(range(size)), list(range(1, size + 1))  # of the piece that ends or begins at a place
         agenda: list[tuple[float, int, int, int]] = []
 
@@ -189,8 +191,13 @@ class MergePaths:
             offer(i, i + 1, i + 2)
         while agenda:
             _, begin, middle, end = heappop(agenda)
-            if ends[begin] != middle or ends[middle] != end or draw() < self.dropout:
+            if ends[begin] != middle or ends[middle] != end:
+                continue
+            if not until:
+                states = _mixed(states + _STEP)
+                until = self._until_skip(states)[0]
                 continue
+            until -= 1
             ends[begin], ends[middle], begins[end - 1] = end, 0, begin
             if begin:
                 offer(begins[begin - 1], begin, end)
