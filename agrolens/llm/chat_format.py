@@ -45,14 +45,16 @@ def text_part(text: Column) -> Column:
 def flatten_parts(parts: Column, part_tokens: Mapping[str, int] = PART_TOKENS) -> tuple[Column, Column]:
     """The visitor: a message's text with placeholders, and its attachments in placeholder order.
 
-    Null text and null parts are empty; a part of another type is treated as text.
+    Null text and null parts are empty; a part of another type is treated as text.  Neighbouring texts are
+    escaped as one, so that parts of a control string can't join up.
     """
     parts = F.filter(F.coalesce(parts, F.array().cast(PART_TYPE)), lambda p: p.isNotNull())
     attached = lambda p: F.coalesce(p.type.isin(*part_tokens), F.lit(False))
 
-    def visit(part):
-        return F.when(attached(part), F.concat(F.lit("<|"), part.type, F.lit("|>"))).otherwise(
-            escape(F.coalesce(part.text, F.lit(""))))
+    def visit(seen, part):
+        done = F.concat(seen.done, F.array(escape(seen.text), F.concat(F.lit("<|"), part.type, F.lit("|>"))))
+        return F.when(attached(part), F.struct(done.alias("done"), F.lit("").alias("text"))).otherwise(
+            F.struct(seen.done.alias("done"), F.concat(seen.text, F.coalesce(part.text, F.lit(""))).alias("text")))
 
     def tokens(part):
         default = F.coalesce(*[F.when(part.type == kind, n) for kind, n in part_tokens.items()])
@@ -60,7 +62,8 @@ def flatten_parts(parts: Column, part_tokens: Mapping[str, int] = PART_TOKENS) -
 
     attachments = F.transform(F.filter(parts, attached), lambda p: F.struct(
         p.type.alias("type"), p.ref.alias("ref"), tokens(p).alias("tokens")))
-    return F.array_join(F.transform(parts, visit), ""), attachments
+    nothing = F.struct(F.array().cast("array<string>").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(F.array_join(seen.done, ""), escape(seen.text))), attachments
 
 
 def format_chats(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:

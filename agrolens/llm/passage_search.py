@@ -44,24 +44,26 @@ def functions_needed(block: int, share: float) -> int:
 class PassageIndex:
     """Signatures of (name, text) passages.
 
-    Passages with fewer words than a shingle never match, unless ``notices`` is set: then each counts as one
-    shingle of its own length.  With ``notices``, a passage is also left out when a better match accounts for
-    all that the text holds of it, which tells notices apart that differ in a word or two.  Words are hashed with Python's own hash, so an index only serves the process that built it.
+    A passage with fewer words than a shingle counts as one shingle of its own length.  With ``notices``, a
+    passage is left out when a better match accounts for all that the text holds of it, which tells notices
+    apart that differ in a word or two.  Words are hashed with Python's own hash, so an index only serves the
+    process that built it.
     """
 
     def __init__(self, passages: Iterable[tuple[str, str | None]], shingle_words: int, share: float, punctuation: bool,
                  notices: bool = False):
         self.width, self.share, self.punctuation, self.notices = shingle_words, share, punctuation, notices
-        self.short: dict[str, bytes] = {}
+        self.short: dict[tuple[bytes, ...], list[str]] = defaultdict(list)
         self.shingles: dict[str, set[tuple[bytes, ...]]] = {}
         groups = defaultdict(list)
         for name, text in passages:
             words = split_words(text, punctuation)
-            if shingles := set(self._tuples(words)):
+            if shingles := set(self._tuples(words, shingle_words)):
                 self.shingles[name] = shingles
                 groups[1 << (len(shingles) - 1).bit_length()].append((name, self._hashes(words)))
-            elif words and notices:
-                self.short[name] = b" %s " % b" ".join(words)
+            elif words:
+                self.short[tuple(words)].append(name)
+        self.short_widths = sorted(set(map(len, self.short)))
         self.groups = []
         for block, members in sorted(groups.items()):
             count = functions_needed(block, share)
@@ -87,8 +89,9 @@ class PassageIndex:
         ranges = np.arange(values.shape[1], dtype=np.uint32) << np.uint32(_MARK_BITS)
         return (values >> np.uint32(32 - _MARK_BITS)) + ranges
 
-    def _tuples(self, words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
-        return zip(*(words[i:] for i in range(self.width)), strict=False)
+    @staticmethod
+    def _tuples(words: list[bytes], width: int) -> Iterator[tuple[bytes, ...]]:
+        return zip(*(words[i:] for i in range(width)), strict=False)
 
     def _hashes(self, words: list[bytes]) -> np.ndarray:
         own = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
@@ -121,11 +124,16 @@ class PassageIndex:
         return sorted(self._find_short(words) + self._find_long(words))
 
     def _find_short(self, words: list[bytes]) -> list[tuple[str, float, int]]:
-        if not self.short:
-            return []
-        joined = b" %s " % b" ".join(words)
-        places = ((name, joined.find(passage)) for name, passage in self.short.items())
-        return [(name, 1.0, joined.count(b" ", 0, at)) for name, at in places if at >= 0]
+        found = []
+        for width in self.short_widths:
+            held = self.short.keys() & set(self._tuples(words, width))
+            if held:
+                first = {}
+                for at, shingle in enumerate(self._tuples(words, width)):
+                    if shingle in held:
+                        first.setdefault(shingle, at)
+                found += [(name, 1.0, at) for shingle, at in first.items() for name in self.short[shingle]]
+        return found
 
     def _find_long(self, words: list[bytes]) -> list[tuple[str, float, int]]:
         if len(words) < self.width or not self.groups:
@@ -138,7 +146,7 @@ class PassageIndex:
         if not names:
             return []
         first: dict[tuple[bytes, ...], int] = {}
-        for i, shingle in enumerate(self._tuples(words)):
+        for i, shingle in enumerate(self._tuples(words, self.width)):
             first.setdefault(shingle, i)
         held = {}
         for name in names:
@@ -153,8 +161,8 @@ def find_passages(text: Column, passages: list[tuple[str, str | None]], shingle_
                   punctuation: bool = True, notices: bool = False) -> Column:
     """The passages of which ``text`` holds at least ``share`` of the distinct shingles.
 
-    Null and empty texts hold none; see ``PassageIndex`` for ``notices``.  The passages travel to every task; see ``in_blocks`` for sets
-    of unknown size.
+    Null and empty texts hold none; see ``PassageIndex`` for ``notices`` and short passages.  The passages
+    travel to every task, so their size must be bounded.
     """
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = PassageIndex(passages, shingle_words, share, punctuation, notices)

@@ -10,6 +10,7 @@ best window reaches the threshold of its character class is a secret, unless the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ KINDS = ("assign", "access", "hex", "entropy")
 _ASSIGN = r"""(?:(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)"""
 _ACCESS = r"AKIA[A-Z0-9]{12,}"
 _HEX = r"[0-9a-f]{32,}"
-_CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+_CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
 # Character class of a candidate and the entropy, in bits per character, that a window must reach.
@@ -59,25 +60,22 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     One step takes in a character and lets go of the one ``window`` places before it, which changes two
     counts and two terms of the sum.  Strings shorter than the window give 0.
     """
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
-    moves = F.arrays_zip(codes, F.concat(F.array_repeat(F.lit(-1), window), codes)).cast("array<struct<enters:int,leaves:int>>")
-    term = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-
-    def step(state, move):
-        more, less = F.get(state.counts, move.enters), F.get(state.counts, move.leaves)
-        change = term(more + 1) - term(more) + F.when(move.leaves >= 0, term(less - 1) - term(less)).otherwise(F.lit(0.0))
-        counts = F.transform(state.counts, lambda n, code: n + (code == move.enters).cast("int") - (code == move.leaves).cast("int"))
-        still = move.enters == move.leaves
-        return F.struct(
-            (state.seen + 1).alias("seen"),
-            F.when(still, state.counts).otherwise(counts).alias("counts"),
-            (state.total + F.when(still, F.lit(0.0)).otherwise(change)).alias("total"),
-            F.when(state.seen >= window, F.least(state.least, state.total)).otherwise(state.least).alias("least"),
-        )
-
-    start = F.struct(F.lit(0).alias("seen"), F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(float("inf")).alias("least"))
-    least = F.aggregate(F.filter(moves, lambda m: m.enters.isNotNull()), start, step, lambda s: F.least(s.least, s.total))
+    # What one more of a character adds to the sum, by the number already there.
+    gains = F.array(*[F.lit((n + 1) * log2(n + 1) - n * log2(max(n, 1))) for n in range(window)])
+    # The window is a short string, so a character is counted by taking it out.
+    count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
+
+    def step(state, enters):
+        full = F.length(state.window) == window
+        leaves = F.when(full, F.substring(state.window, 1, 1)).otherwise("")
+        stays = F.when(full, F.substring(state.window, 2, window - 1)).otherwise(state.window)
+        lost = F.when(full, F.get(gains, count(stays, leaves))).otherwise(F.lit(0.0))
+        return F.struct(F.concat(stays, enters).alias("window"),
+                        (state.total - lost + F.get(gains, count(stays, enters))).alias("total"),
+                        F.when(full, F.least(state.least, state.total)).otherwise(state.least).alias("least"))
+
+    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
+    least = F.aggregate(F.filter(F.split(value, ""), lambda c: c != ""), start, step, lambda s: F.least(s.least, s.total))
     return F.when(F.length(value) >= window, F.log2(F.lit(float(window))) - least / window).otherwise(F.lit(0.0))
 
 
@@ -97,7 +95,8 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
     assigned = F.filter(find_spans(text, _ASSIGN, "assign", 1), lambda s: F.length(s.value) >= 8)
     known = F.concat(assigned, find_spans(text, _ACCESS, "access"), find_spans(text, _HEX, "hex"))
     suppressed = lambda value: value.rlike("|".join(f"(?:{p})" for p in allowed)) if allowed else F.lit(False)
-    random = F.filter(find_spans(text, _CANDIDATE, "entropy"), lambda s: ~suppressed(s.value) & is_random(s.value))
+    mixed = lambda value: value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    random = F.filter(find_spans(text, _CANDIDATE, "entropy"), lambda s: mixed(s.value) & ~suppressed(s.value) & is_random(s.value))
     both = F.struct(known.alias("known"), random.alias("random"))
     free = lambda pair: F.filter(pair.random, lambda s: ~F.exists(pair.known, lambda k: (k.start < s.end) & (s.start < k.end)))
     return F.get(F.transform(F.array(both), lambda pair: F.array_sort(F.concat(pair.known, free(pair)))), 0)

@@ -146,11 +146,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with only the document of the smallest doc_id of each near-duplicate group, once.
 
-    Rows without a doc_id cannot be told apart and stay.
+    Different texts that share a doc_id are documents of their own.  Rows without a doc_id cannot be told
+    apart and stay.
     """
-    found = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
-    first = found.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    # In a struct, the columns of ``docs`` can have any names.
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("body"), F.struct("*").alias("row"))
+    marked = checkpoint(docs.where("doc_id IS NOT NULL").select(
+        F.struct("doc_id", F.xxhash64("text").alias("body")).alias("first"), fingerprints(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = marked.groupBy("fingerprint").agg(F.min("first").alias("first")).withColumn("node", F.col("fingerprint"))
+    groups = prints.join(component_ids(link_prints(prints, max_bits)), "node", "left")
+    first = groups.groupBy(F.coalesce("component", "node").alias("group")).agg(F.min("first").alias("first")).select("first.*")
+    kept = rows.join(first, ["doc_id", "body"], "left_semi").groupBy("doc_id", "body").agg(F.first("row").alias("row"))
+    return kept.select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
