@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolens.llm.decontamination import benchmark_matches
+from agrolens.llm.decontamination import without_benchmark_items
 from agrolens.llm.piece_encoding import encoded_documents
 from agrolens.llm.quality_rules import breaks_policy, quality_ledger
 from agrolens.llm.secret_scan import redact, secret_spans
@@ -20,24 +20,25 @@ from agrolens.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that break no rule of the standard policy."""
-    return quality_ledger(docs).where(~breaks_policy("standard")).select(docs.columns)
+    # In a struct, the columns of ``docs`` can have any names.
+    ledger = quality_ledger(docs.select("text", F.struct("*").alias("row")))
+    return ledger.where(~breaks_policy("standard")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group whose fingerprints over four-word shingles differ in at most four bits."""
-    return one_of_each_group(docs, shingle_words=4, max_bits=4).select(docs.columns)
+    return one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = benchmark_matches(F.col("text"), read_table(spark, source_dir, "benchmark"))
-    return docs.where(F.size(found) == 0)
+    return without_benchmark_items(docs, read_table(spark, source_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, with the secrets in their texts masked and the text length brought up to date."""
+    """All documents, with the secrets in their texts masked and the text length, if there, brought up to date."""
     clean = docs.withColumn("text", redact(F.col("text"), secret_spans(F.col("text"))))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
