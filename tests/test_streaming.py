@@ -78,6 +78,12 @@ def test_daily_upsert_does_not_depend_on_arrival_order(spark, odd, scratch_dir):
     assert ta.exceptAll(tb).count() == 0 and tb.exceptAll(ta).count() == 0
 
 
+def _rounded(diagnostics):
+    return {(r.caminho, r.membro): (r.registros, r.validos, r.zeros, r.positivos,
+                                    None if r.precipitacao_acumulada_mm is None else round(r.precipitacao_acumulada_mm, 6))
+            for r in diagnostics.collect()}
+
+
 def test_hourly_stream_equals_batch(spark, data_root, scratch_dir):
     src_dir = os.path.join(data_root, "sf0.1")
     pdf = pd.read_parquet(os.path.join(src_dir, "hourly_lines.parquet"))
@@ -86,16 +92,36 @@ def test_hourly_stream_equals_batch(spark, data_root, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     third = len(pdf) // 3
     _split_to_files(pdf.iloc[:third], incoming, 2)
-    run_hourly_stream(spark, incoming, archives, state)
+    run_hourly_stream(spark, incoming, archives, state, max_files_per_trigger=1)
     assert compact_diagnostics(spark, state) is not None
     _split_to_files(pdf.iloc[third:], incoming, 3, start=2)
     run_hourly_stream(spark, incoming, archives, state, max_files_per_trigger=2)
-    got = current_diagnostics(spark, state)
     lines = spark.read.parquet(os.path.join(src_dir, "hourly_lines.parquet")) \
         .join(valid_csv_members(archives), MEMBER, "left_semi")
-    want = member_diagnostics(lines)
-    assert got.count() == want.count() > 0
-    cols = got.columns
-    diff = got.select(*cols).withColumn("precipitacao_acumulada_mm", F.round("precipitacao_acumulada_mm", 6)) \
-        .exceptAll(want.select(*cols).withColumn("precipitacao_acumulada_mm", F.round("precipitacao_acumulada_mm", 6)))
-    assert diff.count() == 0
+    want = _rounded(member_diagnostics(lines))
+    assert _rounded(current_diagnostics(spark, state)) == want and want
+
+
+def test_headers_may_arrive_last(spark, scratch_dir):
+    # Made-up members: rain in another column each, none at all, and one that is all header.
+    heads = {"a.csv": "Data;Hora;Precipitação;X;", "b.csv": "Data;Hora;X;PRECIPITACAO (mm);", "c.csv": "Data;Hora;X;", "d.csv": "Data;Precipitação;"}
+    lines = [("z", m, 3, h) for m, h in heads.items()] + [("z", m, n, "UF:;MT") for m in heads for n in (1, 2)]
+    lines += [("z", m, n, f"2019/01/01;{n};{n % 3};{',5' if n % 2 else '-9999'};") for m in ("a.csv", "b.csv", "c.csv") for n in range(4, 60)]
+    lines += [("z", "b.csv", 60, "2019/01/02;0"), ("z", "b.csv", 61, ";;;;")]
+    archives = spark.createDataFrame([("z", True, m) for m in heads], "caminho string, zip_valido boolean, membro string")
+    pdf = pd.DataFrame(lines, columns=["caminho", "membro", "linha", "texto"]).sort_values("linha", ascending=False)
+    incoming, state = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "state")
+    for start in range(0, len(pdf), 40):
+        _split_to_files(pdf.iloc[start:start + 40], incoming, 1, start=start)
+        run_hourly_stream(spark, incoming, archives, state)
+        if start == 80:
+            compact_diagnostics(spark, state)
+    late = [("z", "a.csv", n, "2019/01/03;0;9;9;") for n in (70, 71)]
+    _split_to_files(pd.DataFrame(late, columns=pdf.columns), incoming, 1, start=900)
+    run_hourly_stream(spark, incoming, archives, state)
+    # Once the header is complete, only its rain column is counted.
+    newest = spark.read.parquet(f"{state}/counts")
+    newest = newest.where(F.col("batch_id") == newest.agg(F.max("batch_id")).first()[0])
+    assert {r.coluna for r in newest.collect()} == {0, 3}
+    got = _rounded(current_diagnostics(spark, state))
+    assert got == {("z", "a.csv"): (58, 58, 18, 40, 75.0), ("z", "b.csv"): (57, 28, 0, 28, 14.0), ("z", "d.csv"): (0, 0, 0, 0, None)}
