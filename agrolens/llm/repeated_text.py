@@ -36,15 +36,20 @@ def _mixed(ranks: np.ndarray) -> np.ndarray:
     return (ranks ^ ranks >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
 
 
+# Ranks start as random numbers of the bytes, so sums of their multiples are as good as random.
+_BYTES, _FACTORS = _mixed(np.arange(1, 257, dtype=np.uint64)), _mixed(np.arange(1000, 5096, dtype=np.uint64)) | np.uint64(1)
+
+
 def _pair_up(ranks: np.ndarray, length: int, wanted: int) -> tuple[np.ndarray, int]:
     """Ranks of strings of twice the length, or of ``wanted`` if that is less; the pair then overlaps."""
     offset = min(length, wanted - length)
-    return _mixed(ranks[:len(ranks) - offset] * _PAIR + ranks[offset:]), length + offset
+    # A factor for each length keeps strings apart that have the same parts in another order.
+    return ranks[:len(ranks) - offset] * _FACTORS[length] + ranks[offset:], length + offset
 
 
 def window_ranks(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``length`` bytes its rank, and the lowest rank of a half-length string in it."""
-    ranks, reached, half = _mixed(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)), 1, length // 2
+    ranks, reached, half = _BYTES[np.frombuffer(text, np.uint8)], 1, length // 2
     while reached < half:
         ranks, reached = _pair_up(ranks, reached, half)
     least, width, places = ranks, 1, length - half + 1
@@ -166,8 +171,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     Gives doc, body (a hash of the text, which tells rows with the same doc_id apart) and ``spans`` of
     first window and number of windows.  Rows with a null doc_id neither lose text nor take any.
     """
-    if length < 4:
-        raise ValueError("length must be at least 4")
+    if not 4 <= length < len(_FACTORS):
+        raise ValueError(f"length must be from 4 to {len(_FACTORS) - 1}")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), "text")
 
     def rank_runs(batches):
