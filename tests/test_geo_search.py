@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from agrolens.operators.geo import contains, idw, point_in_polygon, polygon_cells
+from agrolens.operators import geo
+from agrolens.operators.geo import contains, idw, nearest, point_in_polygon, polygon_cells
 
 POLYGON = "code int, geometry array<array<array<struct<x:double,y:double>>>>"
 
@@ -82,3 +83,12 @@ def test_nearest_stations_with_clusters_and_gaps(spark):
     assert set(got) == set(expected)
     assert all(got[key] == pytest.approx(value) for key, value in expected.items())
     assert idw(wanted, df.where(F.lit(False)), ["ano"]).count() == 0
+
+
+def test_values_near_targets_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(geo, "ROWS_PER_TASK", 200, raising=False)
+    stations = spark.range(5).select(F.concat(F.lit("s"), "id").alias("codigo_wmo"), (F.col("id") / 10).alias("latitude"), F.lit(0.0).alias("longitude"),
+                                     F.explode(F.sequence(F.lit(1), F.lit(10))).alias("ano"), F.lit(1.0).alias("valor"))
+    targets = spark.range(100).select(F.col("id").alias("codigo_ibge"), (F.col("id") / 100).alias("latitude"), F.lit(0.1).alias("longitude"))
+    sizes = [r["count"] for r in nearest(targets, stations, ["ano"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * 5 * 10 and max(sizes) < 1000
