@@ -159,6 +159,15 @@ def test_peers(spark):
     assert {tuple(r) for r in panel.peer_references(df).collect()} == expected
 
 
+def test_peers_never_meet_in_pairs(spark):
+    # 3,000 places with nearly the same climate would be nine million pairs.
+    df = spark.range(3000).selectExpr("cast(id AS int) codigo_ibge", "2020 ano", "'X' bioma", "1000 + id / 100 precipitacao_anual_mm", "20.5D temperatura_media_anual_c",
+                                      "cast(id AS double) rendimento_medio_kg_ha", "cast(null AS double) carbono_solo_t_ha")
+    found = panel.peer_references(df)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.select("medida", "pares", "referencia").distinct().collect() == [("rendimento", 3000, 2699.0)]
+
+
 def test_folders_hold_their_rows_in_as_many_files_as_needed(spark, scratch_dir):
     rows = spark.range(1000).select("id", F.when(F.col("id") < 900, "big").when(F.col("id") < 999, "small").alias("kind"))
     for df in (rows, rows.where("kind = 'small'"), rows):
