@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens.llm.batches import whole_groups
@@ -165,21 +165,37 @@ def _utf8(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+def _body(docs: DataFrame) -> Column:
+    """What tells rows with the same doc_id apart: a hash of the text, or 0 where no id repeats.
+
+    It goes with every position to the sort, where zeros take hardly any room.
+    """
+    repeated = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    return F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64("text")
+
+
+def repeated_spans(docs: DataFrame, body: Column, length: int = 50) -> DataFrame:
     """Per document the windows of ``length`` bytes that also start in a document with a smaller doc_id.
 
-    Gives doc, body (a hash of the text, which tells rows with the same doc_id apart) and ``spans`` of
-    first window and number of windows.  Rows with a null doc_id neither lose text nor take any.
+    Gives doc, body (which tells rows with the same doc_id apart) and ``spans`` of first window and number
+    of windows.  Rows with a null doc_id neither lose text nor take any.
     """
     if not 4 <= length < len(_FACTORS):
         raise ValueError(f"length must be from 4 to {len(_FACTORS) - 1}")
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"), "text")
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), body.alias("body"), "text")
 
-    def rank_runs(batches):
-        for batch in batches:
-            for rows in _gathered((doc, body, runs) for doc, body, text in zip(batch["doc"], batch["body"], batch["text"], strict=True)
-                                  for runs in text_runs(_utf8(text), length)):
-                yield _packed(_first_holders(rows, "run"), length)
+    def shared_runs(odd: int) -> DataFrame:
+        def rank_runs(batches):
+            for batch in batches:
+                for rows in _gathered((doc, body, runs) for doc, body, text in zip(batch["doc"], batch["body"], batch["text"], strict=True)
+                                      for runs in text_runs(_utf8(text), length)):
+                    rows = rows[rows["rank"] & 1 == odd]
+                    if len(rows):
+                        yield _packed(_first_holders(rows, "run"), length)
+
+        runs = texts.mapInPandas(rank_runs, "rank long, run long, place long, doc long, body long")
+        runs = runs.repartition("rank").sortWithinPartitions("rank")
+        return stored(runs.mapInPandas(lambda batches: _shared_runs(batches, length), "doc long, body long, begin int, size int, settled boolean"))
 
     def window_parts(doc, body, text, spans):
         raw, at = _utf8(text), _windows_of(spans)
@@ -195,9 +211,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 yield _first_holders(rows, "rank")
 
     spans = F.collect_list(F.struct("begin", "size")).alias("spans")
-    runs = texts.mapInPandas(rank_runs, "rank long, run long, place long, doc long, body long")
-    runs = runs.repartition("rank").sortWithinPartitions("rank")
-    shared = stored(runs.mapInPandas(lambda batches: _shared_runs(batches, length), "doc long, body long, begin int, size int, settled boolean"))
+    # Equal strings have equal ranks, so even and odd ones are sorted after each other, in half the room on disk.
+    shared = shared_runs(0).unionByName(shared_runs(1))
     unsettled = shared.where("NOT settled").groupBy("doc", "body").agg(spans)
     windows = texts.join(unsettled, ["doc", "body"]).select("doc", "body", "text", "spans").mapInPandas(
         rank_windows, "rank long, begin int, size int, doc long, body long")
@@ -218,8 +233,9 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         rows = [without_spans(_utf8(t), () if s is None else s, length) for t, s in zip(texts, spans, strict=True)]
         return pd.DataFrame(rows, columns=["kept", "n_spans"])
 
-    spans = repeated_spans(docs, length)
-    keyed = docs.select("doc_id", "text", F.col("doc_id").alias("doc"), F.xxhash64("text").alias("body"))
+    body = _body(docs)
+    spans = repeated_spans(docs, body, length)
+    keyed = docs.select("doc_id", "text", F.col("doc_id").alias("doc"), body.alias("body"))
     found = keyed.join(spans, ["doc", "body"], "left")
     return found.select("doc_id", "text", F.pandas_udf(cut, "kept binary, n_spans long")("text", "spans").alias("c")).select(
         "doc_id", "text", "c.*")

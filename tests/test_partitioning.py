@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import time
 
 import pytest
 
 from agrolens.plans import crops, emissions, soil, weather
+from agrolens.session import stored
 
 JOBS = [crops.crop_report_parse, crops.top_crop_municipalities, crops.crop_describe, soil.soil_carbon_change,
         emissions.soy_emission_totals, weather.station_year_climate, weather.wettest_station_days]
@@ -34,3 +36,14 @@ def test_same_result_under_different_partitioning(spark, data_root, job):
             spark.conf.unset("spark.sql.files.openCostInBytes")
             spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert results[0] == results[1]
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in files.getAllFiles().mkString(" ").split() if "/shuffle_" in f}
+    before = shuffled()
+    assert stored(spark.range(1000).repartition(5, "id")).count() == 1000
+    deadline = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not left
